@@ -27,8 +27,10 @@ COUNT_STATE = ("n", "won", "lost")
 SUM_STATE = ("deal", "rev", "gp", "disc", "lost_deal")
 STATE = COUNT_STATE + SUM_STATE + tuple(f"{s}_n" for s in SUM_STATE)
 
-_ZERO = F.lit(0).cast(DecimalType(28, 2))
-_ZERO_RATE = F.lit(0).cast(DecimalType(28, 6))
+
+
+def _zero(scale: int = 2) -> Column:
+    return F.lit(0).cast(DecimalType(28, scale))
 
 
 def _sum(c: Column, zero: Column) -> Column:
@@ -48,11 +50,11 @@ def state_aggs(cfg: DiagnosticConfig = DEFAULT_CONFIG, where: Column | None = No
         F.count_if(sel).alias(prefix + "n"),
         F.count_if(sel & won).alias(prefix + "won"),
         F.count_if(sel & lost).alias(prefix + "lost"),
-        _sum(pick(F.col("deal_value")), _ZERO).alias(prefix + "deal"),
-        _sum(pick(F.col("revenue")), _ZERO).alias(prefix + "rev"),
-        _sum(pick(F.col("gross_profit")), _ZERO).alias(prefix + "gp"),
-        _sum(pick(F.col("discount_pct")), _ZERO_RATE).alias(prefix + "disc"),
-        _sum(pick(lost_deal), _ZERO).alias(prefix + "lost_deal"),
+        _sum(pick(F.col("deal_value")), _zero()).alias(prefix + "deal"),
+        _sum(pick(F.col("revenue")), _zero()).alias(prefix + "rev"),
+        _sum(pick(F.col("gross_profit")), _zero()).alias(prefix + "gp"),
+        _sum(pick(F.col("discount_pct")), _zero(6)).alias(prefix + "disc"),
+        _sum(pick(lost_deal), _zero()).alias(prefix + "lost_deal"),
         F.count(pick(F.col("deal_value"))).alias(prefix + "deal_n"),
         F.count(pick(F.col("revenue"))).alias(prefix + "rev_n"),
         F.count(pick(F.col("gross_profit"))).alias(prefix + "gp_n"),
@@ -69,7 +71,7 @@ def fold_state(prefix: str = "", out_prefix: str | None = None, where: Column |
         c = F.col(prefix + s)
         if where is not None:
             c = F.when(where, c)
-        zero = _ZERO_RATE if s == "disc" else (_ZERO if s in SUM_STATE else F.lit(0).cast("long"))
+        zero = _zero(6) if s == "disc" else (_zero() if s in SUM_STATE else F.lit(0).cast("long"))
         exprs.append(F.coalesce(F.sum(c), zero).alias(out_prefix + s))
     return exprs
 

@@ -24,6 +24,17 @@ def _target_record_schema():
     return StructType([f for f in TARGET_SCHEMA.fields if f.name in TARGET_COLUMNS])
 
 
+# Reference SQL (DuckDB) for the exports: what the written files must read back as.
+def _clean_banded_sql() -> str:
+    from quotalens.operators.cleaning import CLEAN_SALES_SQL
+    from quotalens.operators.summaries import _BAND_SQL
+    return f"SELECT *, {_BAND_SQL} AS discount_band FROM ({CLEAN_SALES_SQL})"
+
+
+CLEAN_SALES_EXPORT_SQL = _clean_banded_sql()
+TARGETS_EXPORT_SQL = "SELECT region, quarter, quarterly_target, actual_revenue, attainment FROM quarter_targets"
+
+
 def clean_export_rows(raw: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cleaned opportunities with their discount band, as exported."""
     return add_discount_band(clean_sales(raw), cfg)
