@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 
 from quotalens.schema import BANDED_SALES_SCHEMA
 
 
+# Spark's CSV reader turns a quoted empty field into its null marker when that
+# marker is the empty string. Quoted empties are read as this private-use
+# character instead and mapped back to empty text after parsing.
+_EMPTY_MARK = "\ue000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Header CSV as written by the exports: an empty field is NULL, "" is empty text.
 
     Quoted fields may hold commas, quotes and line breaks, so records are parsed
     across lines; a malformed record fails the read instead of being dropped.
     """
-    return (spark.read.schema(schema)
-            .option("header", True).option("quote", '"').option("escape", '"')
-            .option("nullValue", "").option("multiLine", True).option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("dateFormat", "yyyy-MM-dd")
-            .csv(path))
+    df = (spark.read.schema(schema)
+          .option("header", True).option("quote", '"').option("escape", '"')
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+          .option("multiLine", True).option("mode", "FAILFAST")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("dateFormat", "yyyy-MM-dd")
+          .csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
