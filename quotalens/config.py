@@ -42,6 +42,8 @@ class DiagnosticConfig:
     loss_min_count: int = 2
     # Number of segments in the top-opportunity list.
     top_k: int = 20
+    # Discounts above this fraction need approval (deep-discount gate).
+    discount_gate: Decimal = Decimal("0.10")
 
     def with_focus(self, region: str) -> "DiagnosticConfig":
         return replace(self, focus_region=region)

@@ -123,6 +123,10 @@ def every_region_rep_opportunity(spark, data_dir, cfg: DiagnosticConfig = DEFAUL
     return benchmarks.every_region_rep_opportunity(_clean(spark, data_dir), cfg)
 
 
+def discount_gate_lift(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return benchmarks.discount_gate_lift(_clean(spark, data_dir), cfg)
+
+
 def rep_diagnostic(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return benchmarks.rep_diagnostic(_clean(spark, data_dir), cfg)
 
