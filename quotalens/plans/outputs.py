@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.functions.columns import trim_spaces
-from quotalens.operators import benchmarks, periods, quality, scorecards, summaries
+from quotalens.functions.columns import is_focus, trim_spaces
+from quotalens.operators import benchmarks, periods, quality, scorecards, segments, summaries
 from quotalens.operators.cleaning import add_discount_band, clean_sales
 from quotalens.plans import storage
 from quotalens.schema import CLEAN_SALES_SCHEMA, TARGET_COLUMNS
@@ -111,20 +111,38 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
         "ingested_at", "failed_rules")
 
 
-# The thirteen report tables of the batch diagnostic, by output name.
-def _report_tables(clean: DataFrame, targets: DataFrame, cfg: DiagnosticConfig) -> dict[str, DataFrame]:
+# Dimensions whose (region, value) state feeds the batch's report tables.
+BATCH_SEGMENTS = (segments.REGION_TOTAL, "quarter", "sales_rep", "product_category", "customer_type",
+                  "deal_size", "discount_band")
+
+
+def report_tables(seg: DataFrame, targets: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The eleven grouped report tables of the batch diagnostic, finished from segment
+    state (see `segments.segment_state` over BATCH_SEGMENTS), by output name."""
+    focus = is_focus(cfg.focus_region)
+    by_region = segments.slice_segments(seg, segments.REGION_TOTAL)
+    by_quarter = segments.slice_segments(seg, "quarter")
+    by_rep = segments.slice_segments(seg, "sales_rep")
+
+    def by(dim: str) -> DataFrame:
+        return segments.slice_segments(seg, dim)
+
+    def focus_table(dim: str) -> DataFrame:
+        return summaries.summarize_state(by(dim).where(focus), ["region", dim])
+
     return {
-        "region_summary": scorecards.region_summary(clean, targets, cfg),
-        "quarter_region": scorecards.quarter_region(clean, targets, cfg),
-        "south_quarter": scorecards.focus_quarter(clean, targets, cfg),
-        "rep_summary": summaries.rep_summary(clean, cfg),
-        "south_rep": benchmarks.rep_opportunity(clean, cfg),
-        "category_summary": summaries.category_summary(clean, cfg),
-        "south_category": summaries.focus_category(clean, cfg),
-        "south_customer": summaries.focus_customer(clean, cfg),
-        "south_deal_size": summaries.focus_deal_size(clean, cfg),
-        "discount_summary": summaries.discount_summary(clean, cfg),
-        "mix_benchmark": benchmarks.mix_benchmark(clean, cfg),
+        "region_summary": scorecards.region_summary_from_state(by_region, targets),
+        "quarter_region": scorecards.quarter_region_from_state(by_quarter, targets),
+        "south_quarter": scorecards.focus_quarter_from_state(by_quarter, targets, cfg),
+        "rep_summary": summaries.rep_summary_from_state(by_rep),
+        "south_rep": benchmarks.rank_rep_opportunity(
+            benchmarks.rep_opportunity_from_state(by_rep, (cfg.focus_region,))),
+        "category_summary": summaries.summarize_state(by("product_category"), ["region", "product_category"]),
+        "south_category": summaries.rank_by_revenue(focus_table("product_category"), "product_category"),
+        "south_customer": focus_table("customer_type"),
+        "south_deal_size": focus_table("deal_size"),
+        "discount_summary": summaries.discount_summary_from_state(by("discount_band"), cfg),
+        "mix_benchmark": benchmarks.mix_from_state(seg, (cfg.focus_region,), cfg).drop("value"),
     }
 
 
@@ -142,8 +160,9 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     """The whole batch diagnostic: thirteen CSV tables, three JSON documents and two
     JSON record sets, then a manifest of row counts; returns the manifest.
 
-    The cleaned, banded rows are stored once in the run folder and every report
-    reads that copy, which also cuts the lineage back to the raw table.
+    The cleaned, banded rows are stored once in the run folder (which also cuts the
+    lineage back to the raw table). One scan of that copy builds the segment state
+    from which the eleven grouped tables and the headline figures are finished.
     """
     base = storage.job_base(spark, "diagnostic_report_batch", out_dir)
     run = storage.new_run(base)
@@ -154,17 +173,21 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     clean = banded.drop("discount_band")
     export_clean_sales(banded, run)
     export_targets(targets, run)
-    tables = _report_tables(clean, targets, cfg)
+    # One scan of the stored rows builds the segment state every grouped table is finished from.
+    segments.segment_state(clean, BATCH_SEGMENTS, cfg).write.parquet(f"{run}/_segments")
+    seg = spark.read.parquet(f"{run}/_segments")
+    tables = report_tables(seg, targets, cfg)
     for name, df in tables.items():
         storage.write_csv(df, f"{run}/{name}.csv")
     docs = {
         "quality": quality.quality_report(raw, targets, cfg),
-        "stats": scorecards.headline_stats(clean, targets, cfg),
+        "stats": scorecards.headline_stats_from_state(segments.slice_segments(seg, segments.REGION_TOTAL),
+                                                      targets, cfg),
         "dashboard_data": periods.dashboard_document(clean, targets, cfg),
     }
     for name, df in docs.items():
         storage.write_json_document(df, f"{run}/{name}.json")
-    written = {"clean_data": read_sales_csv(spark, f"{run}/clean_data.csv"),
+    written = {"clean_data": spark.read.parquet(f"{run}/_clean"),
                "regional_targets": read_csv(spark, f"{run}/regional_targets.csv", _target_record_schema())}
     written.update({name: spark.read.option("header", True).csv(f"{run}/{name}.csv") for name in tables})
     written.update({name: spark.read.json(f"{run}/{name}.json") for name in docs})
