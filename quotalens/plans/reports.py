@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.operators import benchmarks, periods, quality, scorecards, sketches, summaries, timeliness
+from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, sketches, summaries, timeliness
 from quotalens.operators.cleaning import clean_sales, clean_sales_with_arrival, register_clean_sales
 from quotalens.sources.tables import read_opportunities, read_targets
 
@@ -206,3 +206,7 @@ def approx_distinct_orders_by_region(spark, data_dir):
 
 def deal_value_quantiles(spark, data_dir):
     return sketches.deal_value_quantiles(_clean(spark, data_dir))
+
+
+def weekly_operating_scorecard(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return cadence.weekly_operating_scorecard(_clean(spark, data_dir), cfg)
