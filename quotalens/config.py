@@ -1,6 +1,6 @@
 """Business parameters of the diagnostic, gathered in one frozen record.
 
-The defaults are the rules of the original analysis: the South is the focus
+The defaults are the diagnostic's business rules: the South is the focus
 region, five regions and two deal outcomes are valid, a discount is a fraction
 between 0 and 0.35, and amounts may differ from their formulas by about a cent.
 """

@@ -189,7 +189,8 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
         storage.write_json_document(df, f"{run}/{name}.json")
     written = {"clean_data": spark.read.parquet(f"{run}/_clean"),
                "regional_targets": read_csv(spark, f"{run}/regional_targets.csv", _target_record_schema())}
-    written.update({name: spark.read.option("header", True).csv(f"{run}/{name}.csv") for name in tables})
+    written.update({name: spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                    .csv(f"{run}/{name}.csv") for name in tables})
     written.update({name: spark.read.json(f"{run}/{name}.json") for name in docs})
     _manifest(spark, written).coalesce(1).write.parquet(f"{run}/manifest")
     storage.commit(spark, run)
