@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, sketches, summaries, timeliness
+from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, sketches, summaries, timeliness, trends
 from quotalens.operators.cleaning import clean_sales, clean_sales_with_arrival, register_clean_sales
 from quotalens.sources.tables import read_opportunities, read_targets
 
@@ -210,3 +210,19 @@ def deal_value_quantiles(spark, data_dir):
 
 def weekly_operating_scorecard(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return cadence.weekly_operating_scorecard(_clean(spark, data_dir), cfg)
+
+
+def quarter_to_date_attainment(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.quarter_to_date_attainment(_clean(spark, data_dir), read_targets(spark, data_dir), cfg)
+
+
+def lost_pipeline_share(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.lost_pipeline_share(_clean(spark, data_dir), cfg)
+
+
+def rep_quarterly_trend(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.rep_quarterly_trend(_clean(spark, data_dir), cfg)
+
+
+def category_margin_mix(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.category_margin_mix(_clean(spark, data_dir), cfg)
