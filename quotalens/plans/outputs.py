@@ -40,21 +40,20 @@ def clean_export_rows(raw: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) ->
     return add_discount_band(clean_sales(raw), cfg)
 
 
-def export_clean_sales(clean_banded: DataFrame, run: str) -> tuple[str, str]:
-    """Write the banded clean rows as CSV and as JSON records; returns both paths."""
-    csv_path, json_path = f"{run}/clean_data.csv", f"{run}/clean_data.json"
-    storage.write_csv(clean_banded, csv_path)
-    storage.write_json_records(clean_banded, json_path)
-    return csv_path, json_path
+def export_clean_sales(clean_banded: DataFrame, run: str) -> int:
+    """Write the banded clean rows as CSV and as JSON records; returns the row count."""
+    rows = storage.write_csv(clean_banded, f"{run}/clean_data.csv")
+    storage.write_json_records(clean_banded, f"{run}/clean_data.json")
+    return rows
 
 
-def export_targets(targets: DataFrame, run: str) -> tuple[str, str]:
-    """Write the five-column target records as CSV and JSON records, values as given."""
+def export_targets(targets: DataFrame, run: str) -> int:
+    """Write the five-column target records as CSV and JSON records, values as given;
+    returns the row count."""
     record = targets.select(*TARGET_COLUMNS)
-    csv_path, json_path = f"{run}/regional_targets.csv", f"{run}/regional_targets.json"
-    storage.write_csv(record, csv_path)
-    storage.write_json_records(record, json_path)
-    return csv_path, json_path
+    rows = storage.write_csv(record, f"{run}/regional_targets.csv")
+    storage.write_json_records(record, f"{run}/regional_targets.json")
+    return rows
 
 
 def clean_sales_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -146,19 +145,16 @@ def report_tables(seg: DataFrame, targets: DataFrame, cfg: DiagnosticConfig = DE
     }
 
 
-def _manifest(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-             for name, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _manifest(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """One row per output with the number of rows written to it, in writing order."""
+    return spark.createDataFrame(list(counts.items()), "output string, rows bigint")
 
 
 def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     """The whole batch diagnostic: thirteen CSV tables, three JSON documents and two
-    JSON record sets, then a manifest of row counts; returns the manifest.
+    JSON record sets, then a manifest of the rows written to each (counted while
+    writing); returns the manifest.
 
     The cleaned, banded rows are stored once in the run folder (which also cuts the
     lineage back to the raw table). One scan of that copy builds the segment state
@@ -171,14 +167,13 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     clean_export_rows(raw, cfg).write.parquet(f"{run}/_clean")
     banded = spark.read.parquet(f"{run}/_clean")
     clean = banded.drop("discount_band")
-    export_clean_sales(banded, run)
-    export_targets(targets, run)
+    written = {"clean_data": export_clean_sales(banded, run), "regional_targets": export_targets(targets, run)}
     # One scan of the stored rows builds the segment state every grouped table is finished from.
     segments.segment_state(clean, BATCH_SEGMENTS, cfg).write.parquet(f"{run}/_segments")
     seg = spark.read.parquet(f"{run}/_segments")
     tables = report_tables(seg, targets, cfg)
     for name, df in tables.items():
-        storage.write_csv(df, f"{run}/{name}.csv")
+        written[name] = storage.write_csv(df, f"{run}/{name}.csv")
     docs = {
         "quality": quality.quality_report(raw, targets, cfg),
         "stats": scorecards.headline_stats_from_state(segments.slice_segments(seg, segments.REGION_TOTAL),
@@ -186,12 +181,7 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
         "dashboard_data": periods.dashboard_document(clean, targets, cfg),
     }
     for name, df in docs.items():
-        storage.write_json_document(df, f"{run}/{name}.json")
-    written = {"clean_data": spark.read.parquet(f"{run}/_clean"),
-               "regional_targets": read_csv(spark, f"{run}/regional_targets.csv", _target_record_schema())}
-    written.update({name: spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                    .csv(f"{run}/{name}.csv") for name in tables})
-    written.update({name: spark.read.json(f"{run}/{name}.json") for name in docs})
+        written[name] = storage.write_json_document(df, f"{run}/{name}.json")
     _manifest(spark, written).coalesce(1).write.parquet(f"{run}/manifest")
     storage.commit(spark, run)
     return spark.read.parquet(f"{storage.latest_run(spark, base)}/manifest")
@@ -205,7 +195,7 @@ def sql_diagnostic_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     run = storage.new_run(base)
     raw = read_opportunities(spark, data_dir)
     targets = read_targets(spark, data_dir)
-    clean_sales(raw).write.parquet(f"{run}/clean_sales")
+    stored = {"clean_sales": storage.write_parquet(clean_sales(raw), f"{run}/clean_sales")}
     clean = spark.read.schema(CLEAN_SALES_SCHEMA).parquet(f"{run}/clean_sales")
     clean.createOrReplaceTempView("clean_sales")
     results = {
@@ -217,9 +207,7 @@ def sql_diagnostic_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "loss_queue": summaries.large_deal_loss_queue(clean, cfg),
     }
     for name, df in results.items():
-        df.write.parquet(f"{run}/{name}")
-    stored = {"clean_sales": clean}
-    stored.update({name: spark.read.parquet(f"{run}/{name}") for name in results})
+        stored[name] = storage.write_parquet(df, f"{run}/{name}")
     _manifest(spark, stored).coalesce(1).write.parquet(f"{run}/manifest")
     storage.commit(spark, run)
     return spark.read.parquet(f"{storage.latest_run(spark, base)}/manifest")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 COMMIT_MARKER = "_committed"
 
@@ -73,23 +73,42 @@ def latest_run(spark: SparkSession, base: str) -> str:
     raise FileNotFoundError(f"no committed run under {base}")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; NULL as an empty field, empty text as "", spaces kept."""
+def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """The frame with a row count collected while it is written (no second pass)."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def write_parquet(df: DataFrame, path: str) -> int:
+    """Parquet; returns the number of rows written."""
+    df, obs = _observed(df)
+    df.write.mode("errorifexists").parquet(path)
+    return obs.get["rows"]
+
+
+def write_csv(df: DataFrame, path: str) -> int:
+    """CSV with a header; NULL as an empty field, empty text as "", spaces kept.
+    Returns the number of rows written."""
+    df, obs = _observed(df)
     (df.write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
+    return obs.get["rows"]
 
 
-def write_json_records(df: DataFrame, path: str) -> None:
-    """JSON records, one per line; dates as YYYY-MM-DD and NULL fields kept."""
+def write_json_records(df: DataFrame, path: str) -> int:
+    """JSON records, one per line; dates as YYYY-MM-DD and NULL fields kept.
+    Returns the number of rows written."""
+    df, obs = _observed(df)
     (df.write.mode("errorifexists")
      .option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", False)
      .json(path))
+    return obs.get["rows"]
 
 
-def write_json_document(one_row: DataFrame, path: str) -> None:
-    """A single JSON object (the DataFrame holds one row)."""
-    write_json_records(one_row.coalesce(1), path)
+def write_json_document(one_row: DataFrame, path: str) -> int:
+    """A single JSON object (the DataFrame holds one row); returns the row count."""
+    return write_json_records(one_row.coalesce(1), path)

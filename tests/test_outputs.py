@@ -108,3 +108,22 @@ def test_sql_batch_manifest_counts(spark, tmp_path):
     manifest = {r.output: r.rows for r in outputs.sql_diagnostic_batch(spark, data, str(tmp_path / "o")).collect()}
     assert manifest == {"clean_sales": 8, "quality": 1, "scorecard": 2, "south_trend": 1,
                         "rep_diagnostic": 2, "category_diagnostic": 2, "loss_queue": 1}
+
+
+def test_report_batch_manifest_matches_files(spark, tmp_path):
+    data = write_tables(spark, str(tmp_path / "in"), awkward_rows(spark), hand_targets(spark))
+    out = str(tmp_path / "o")
+    manifest = {r.output: r.rows for r in outputs.diagnostic_report_batch(spark, data, out).collect()}
+    run = storage.latest_run(spark, f"{out}/diagnostic_report_batch")
+    csv = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    read_back = {}
+    for name in manifest:
+        if os.path.exists(f"{run}/{name}.csv"):
+            read_back[name] = csv.csv(f"{run}/{name}.csv").count()
+        else:
+            read_back[name] = spark.read.json(f"{run}/{name}.json").count()
+    assert manifest == read_back
+    assert manifest["clean_data"] == 6 and manifest["regional_targets"] == 2
+    assert spark.read.option("multiLine", False).json(f"{run}/clean_data.json").count() == 6
+    assert {manifest[d] for d in ("quality", "stats", "dashboard_data")} == {1}
+    assert len(manifest) == 16
