@@ -226,3 +226,7 @@ def rep_quarterly_trend(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG)
 
 def category_margin_mix(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return trends.category_margin_mix(_clean(spark, data_dir), cfg)
+
+
+def rep_discount_dispersion(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return sketches.rep_discount_dispersion(_clean(spark, data_dir), cfg)
