@@ -1,5 +1,6 @@
-"""Pacing and mix reports: quarter-to-date attainment, lost-pipeline share,
-per-rep quarter-on-quarter trends and the category margin mix.
+"""Pacing and mix reports: quarter-to-date attainment and how early it calls the
+quarter, lost-pipeline share, per-rep quarter-on-quarter trends and the
+category margin mix.
 
 Each report scans the opportunity rows once and aggregates them into additive
 state per reporting group, partially before the shuffle. Windows and shares
@@ -74,6 +75,31 @@ def quarter_to_date_attainment(sales: DataFrame, targets: DataFrame,
     )
 
 
+def pacing_accuracy(sales: DataFrame, targets: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How early the weekly pace calls a quarter's outcome: each week's projected
+    attainment against the quarter's final attainment (all of its rows as known now).
+
+    `call_correct` says whether the projection is on the same side of 100% as the
+    final figure; `call_settled` that it stays correct in every later week of the
+    quarter, so the first settled week is how far ahead a miss was visible.
+    """
+    paced = quarter_to_date_attainment(sales, targets, cfg)
+    by_week = Window.partitionBy("region", "quarter").orderBy("week_start")
+    final = F.last("attainment_to_date").over(
+        by_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    correct = (F.col("projected_attainment") >= 1) == (F.col("final_attainment") >= 1)
+    called = paced.select(
+        "region", "quarter", "week_start", "as_of_date",
+        F.datediff(quarter_end(F.col("as_of_date")), F.col("as_of_date")).alias("days_to_close"),
+        "quarterly_target", "projected_attainment", final.alias("final_attainment"))
+    settled = F.min(F.col("call_correct").cast("int")).over(
+        by_week.rowsBetween(Window.currentRow, Window.unboundedFollowing)) == 1
+    return called.select(
+        "*", (F.col("projected_attainment") - F.col("final_attainment")).alias("projection_error"),
+        correct.alias("call_correct"),
+    ).select("*", settled.alias("call_settled"))
+
+
 def lost_pipeline_share(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lost pipeline per region, deal size and product category, with its share of all
     lost pipeline and of the region's, and its rank in the region (largest first).
@@ -252,3 +278,22 @@ m AS (SELECT rc.region, rc.product_category, CAST(rev AS DOUBLE) AS revenue, CAS
 SELECT *, (revenue_share - company_revenue_share) * (company_category_margin - company_margin) AS mix_effect,
        revenue_share * (gross_margin - company_category_margin) AS rate_effect
 FROM m"""
+
+# Reference SQL (DuckDB) for the pacing accuracy report, over the pacing report's SQL.
+PACING_ACCURACY_SQL = f"""WITH qtd AS ({QUARTER_TO_DATE_ATTAINMENT_SQL}),
+f AS (SELECT *, last_value(attainment_to_date) OVER (
+               PARTITION BY region, quarter ORDER BY week_start
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final_attainment
+      FROM qtd),
+c AS (SELECT region, quarter, week_start, as_of_date,
+             date_diff('day', as_of_date,
+                       CAST(date_trunc('quarter', as_of_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE))
+               AS days_to_close,
+             quarterly_target, projected_attainment, final_attainment,
+             projected_attainment - final_attainment AS projection_error,
+             (projected_attainment >= 1) = (final_attainment >= 1) AS call_correct
+      FROM f)
+SELECT *, min(CAST(call_correct AS INTEGER)) OVER (
+            PARTITION BY region, quarter ORDER BY week_start
+            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) = 1 AS call_settled
+FROM c"""

@@ -230,3 +230,7 @@ def category_margin_mix(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG)
 
 def rep_discount_dispersion(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return sketches.rep_discount_dispersion(_clean(spark, data_dir), cfg)
+
+
+def pacing_accuracy(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.pacing_accuracy(_clean(spark, data_dir), read_targets(spark, data_dir), cfg)

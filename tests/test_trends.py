@@ -133,3 +133,25 @@ def test_category_margin_mix_splits_the_margin_gap(spark):
     assert flooring.company_revenue_share == pytest.approx(c_rev / 3250)
     assert flooring.mix_effect == pytest.approx((share - c_rev / 3250) * (c_margin - company))
     assert flooring.rate_effect == pytest.approx(share * (200 / 900 - c_margin))
+
+
+def test_pacing_accuracy(spark):
+    # Made-up rows: a strong first Q4 week over-calls the quarter; the last week settles the miss.
+    rows = [
+        opportunity_row("w1", "South", "A", "Flooring", "Small", 10, 0.0, "Won",
+                        day=dt.date(2024, 10, 2), quarter="2024-Q4"),
+        opportunity_row("w2", "South", "A", "Flooring", "Small", 6, 0.0, "Won",
+                        day=dt.date(2024, 10, 9), quarter="2024-Q4"),
+        opportunity_row("w3", "South", "A", "Flooring", "Small", 1, 0.0, "Won",
+                        day=dt.date(2024, 12, 30), quarter="2024-Q4"),
+    ]
+    sales = clean_sales(spark.createDataFrame(rows, RAW_OPPORTUNITY_SCHEMA))
+    targets = spark.createDataFrame([("South", "2024-Q4", 6000.0, None, None, None, 1)], TARGET_SCHEMA)
+    got = {r.week_start: r for r in trends.pacing_accuracy(sales, targets).collect()}
+    first, second, last = (got[dt.date(2024, 9, 30)], got[dt.date(2024, 10, 7)], got[dt.date(2024, 12, 30)])
+    assert [r.final_attainment for r in got.values()] == [pytest.approx(1700 / 6000)] * 3
+    assert (first.days_to_close, last.days_to_close) == (86, 0)
+    assert (first.call_correct, second.call_correct, last.call_correct) == (False, False, True)
+    assert (first.call_settled, second.call_settled, last.call_settled) == (False, False, True)
+    assert first.projection_error == pytest.approx((1000 / 6000) / (6 / 92) - 1700 / 6000)
+    assert last.projection_error == pytest.approx(0)
