@@ -1,6 +1,6 @@
 """Pacing and mix reports: quarter-to-date attainment and how early it calls the
-quarter, lost-pipeline share, per-rep quarter-on-quarter trends and the
-category margin mix.
+quarter, lost-pipeline share, per-rep quarter-on-quarter trends, rep ramp
+curves and the category margin mix.
 
 Each report scans the opportunity rows once and aggregates them into additive
 state per reporting group, partially before the shuffle. Windows and shares
@@ -154,6 +154,49 @@ def rep_quarterly_trend(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG
     )
 
 
+def rep_ramp_curve(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per region and sales rep, each quarter counted from the rep's first quarter:
+    win rate and revenue in it, the rep's win rate so far, and the pooled win rate
+    of all the region's reps in the same quarter of their tenure.
+
+    `tenure_quarter` is 0 in the rep's first `YYYY-Qn` quarter and counts calendar
+    quarters, so a quarter without opportunities leaves a gap instead of shifting
+    the later ones. A quarter label that is not a quarter keeps its row with NULL
+    tenure and no running or region figures.
+    """
+    keys = ("region", "sales_rep")
+    per_quarter = (sales.groupBy(*keys, "quarter").agg(*state_aggs(cfg))
+                   .select(*keys, "quarter", quarter_index(F.col("quarter")).alias("q_idx"), "n", "won", "rev"))
+    tenure = F.col("q_idx") - F.min("q_idx").over(Window.partitionBy(*keys))
+    ramp = per_quarter.select("*", tenure.alias("tenure_quarter"))
+    known = F.col("tenure_quarter").isNotNull()
+    so_far = (Window.partitionBy(*keys).orderBy("tenure_quarter")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    cohort = Window.partitionBy("region", "tenure_quarter")
+
+    def masked(c: Column) -> Column:
+        return F.when(known, c)
+
+    def total(c: str, over: Window) -> Column:
+        return masked(F.sum(F.when(known, F.col(c))).over(over))
+
+    figures = ramp.select(
+        *keys, "quarter", "tenure_quarter", "n", "won", "rev",
+        total("n", so_far).alias("n_to_date"), total("won", so_far).alias("won_to_date"),
+        masked(F.count("*").over(cohort)).alias("region_reps_at_tenure"),
+        total("n", cohort).alias("c_n"), total("won", cohort).alias("c_won"))
+    return figures.select(
+        *keys, "quarter", "tenure_quarter",
+        F.col("n").alias("opportunities"), F.col("won").alias("wins"), win_rate().alias("win_rate"),
+        summed("", "rev").alias("revenue"),
+        F.col("n_to_date").alias("opportunities_to_date"), F.col("won_to_date").alias("wins_to_date"),
+        ratio(F.col("won_to_date"), F.col("n_to_date")).alias("win_rate_to_date"),
+        "region_reps_at_tenure",
+        ratio(F.col("c_won"), F.col("c_n")).alias("region_win_rate_at_tenure"),
+        (win_rate() - ratio(F.col("c_won"), F.col("c_n"))).alias("win_rate_vs_region"),
+    )
+
+
 def category_margin_mix(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per region and product category: revenue share and gross margin against the
     company's, split into a mix effect and a rate effect.
@@ -297,3 +340,34 @@ SELECT *, min(CAST(call_correct AS INTEGER)) OVER (
             PARTITION BY region, quarter ORDER BY week_start
             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) = 1 AS call_settled
 FROM c"""
+
+# Reference SQL (DuckDB) for the rep ramp curve.
+REP_RAMP_CURVE_SQL = f"""WITH clean AS ({CLEAN_SALES_SQL}),
+g AS (SELECT region, sales_rep, quarter,
+             CASE WHEN regexp_full_match(quarter, '[0-9]{{4}}-Q[1-4]')
+                  THEN CAST(substr(quarter, 1, 4) AS INTEGER) * 4 + CAST(substr(quarter, 7, 1) AS INTEGER) - 1
+             END AS q_idx,
+             COUNT(*) AS n, COUNT(*) FILTER (WHERE deal_status = 'Won') AS won,
+             CAST(COALESCE(SUM(revenue), 0) AS DOUBLE) AS revenue
+      FROM clean GROUP BY region, sales_rep, quarter),
+t AS (SELECT *, q_idx - min(q_idx) OVER (PARTITION BY region, sales_rep) AS tenure_quarter FROM g),
+r AS (SELECT t.*,
+             CAST(SUM(n) OVER (PARTITION BY region, sales_rep ORDER BY tenure_quarter
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_to_date,
+             CAST(SUM(won) OVER (PARTITION BY region, sales_rep ORDER BY tenure_quarter
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS won_to_date,
+             COUNT(*) OVER (PARTITION BY region, tenure_quarter) AS reps,
+             SUM(n) OVER (PARTITION BY region, tenure_quarter) AS c_n,
+             SUM(won) OVER (PARTITION BY region, tenure_quarter) AS c_won
+      FROM t WHERE tenure_quarter IS NOT NULL)
+SELECT region, sales_rep, quarter, tenure_quarter, n AS opportunities, won AS wins,
+       CAST(won AS DOUBLE) / n AS win_rate, revenue,
+       n_to_date AS opportunities_to_date, won_to_date AS wins_to_date,
+       CAST(won_to_date AS DOUBLE) / n_to_date AS win_rate_to_date,
+       reps AS region_reps_at_tenure, CAST(c_won AS DOUBLE) / c_n AS region_win_rate_at_tenure,
+       CAST(won AS DOUBLE) / n - CAST(c_won AS DOUBLE) / c_n AS win_rate_vs_region
+FROM r
+UNION ALL
+SELECT region, sales_rep, quarter, NULL, n, won, CAST(won AS DOUBLE) / n, revenue,
+       NULL, NULL, NULL, NULL, NULL, NULL
+FROM t WHERE tenure_quarter IS NULL"""

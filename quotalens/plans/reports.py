@@ -224,6 +224,10 @@ def rep_quarterly_trend(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG)
     return trends.rep_quarterly_trend(_clean(spark, data_dir), cfg)
 
 
+def rep_ramp_curve(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return trends.rep_ramp_curve(_clean(spark, data_dir), cfg)
+
+
 def category_margin_mix(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return trends.category_margin_mix(_clean(spark, data_dir), cfg)
 
