@@ -7,6 +7,8 @@ the returned DataFrame is read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
@@ -114,6 +116,9 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
 BATCH_SEGMENTS = (segments.REGION_TOTAL, "quarter", "sales_rep", "product_category", "customer_type",
                   "deal_size", "discount_band")
 
+# Report jobs the batch keeps in flight at once; each is a full Spark job, so a few suffice.
+BATCH_CONCURRENT_JOBS = 4
+
 
 def report_tables(seg: DataFrame, targets: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The eleven grouped report tables of the batch diagnostic, finished from segment
@@ -164,24 +169,31 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     run = storage.new_run(base)
     raw = read_opportunities(spark, data_dir)
     targets = read_targets(spark, data_dir)
-    clean_export_rows(raw, cfg).write.parquet(f"{run}/_clean")
-    banded = spark.read.parquet(f"{run}/_clean")
-    clean = banded.drop("discount_band")
-    written = {"clean_data": export_clean_sales(banded, run), "regional_targets": export_targets(targets, run)}
-    # One scan of the stored rows builds the segment state every grouped table is finished from.
-    segments.segment_state(clean, BATCH_SEGMENTS, cfg).write.parquet(f"{run}/_segments")
-    seg = spark.read.parquet(f"{run}/_segments")
-    tables = report_tables(seg, targets, cfg)
-    for name, df in tables.items():
-        written[name] = storage.write_csv(df, f"{run}/{name}.csv")
-    docs = {
-        "quality": quality.quality_report(raw, targets, cfg),
-        "stats": scorecards.headline_stats_from_state(segments.slice_segments(seg, segments.REGION_TOTAL),
-                                                      targets, cfg),
-        "dashboard_data": periods.dashboard_document(clean, targets, cfg),
-    }
-    for name, df in docs.items():
-        written[name] = storage.write_json_document(df, f"{run}/{name}.json")
+    # Outputs that do not depend on each other run as concurrent Spark jobs, so a
+    # small job (one target file, a grouped table) does not leave the cluster idle
+    # behind a large one. Any failed write fails the run before it is committed.
+    with ThreadPoolExecutor(max_workers=BATCH_CONCURRENT_JOBS) as pool:
+        quality_doc = pool.submit(storage.write_json_document, quality.quality_report(raw, targets, cfg),
+                                  f"{run}/quality.json")
+        target_rows = pool.submit(export_targets, targets, run)
+        clean_export_rows(raw, cfg).write.parquet(f"{run}/_clean")
+        banded = spark.read.parquet(f"{run}/_clean")
+        clean = banded.drop("discount_band")
+        clean_rows = pool.submit(export_clean_sales, banded, run)
+        dashboard_doc = pool.submit(storage.write_json_document, periods.dashboard_document(clean, targets, cfg),
+                                    f"{run}/dashboard_data.json")
+        # One scan of the stored rows builds the segment state every grouped table is finished from.
+        segments.segment_state(clean, BATCH_SEGMENTS, cfg).write.parquet(f"{run}/_segments")
+        seg = spark.read.parquet(f"{run}/_segments")
+        tables = {name: pool.submit(storage.write_csv, df, f"{run}/{name}.csv")
+                  for name, df in report_tables(seg, targets, cfg).items()}
+        stats_doc = pool.submit(
+            storage.write_json_document,
+            scorecards.headline_stats_from_state(segments.slice_segments(seg, segments.REGION_TOTAL), targets, cfg),
+            f"{run}/stats.json")
+        written = {"clean_data": clean_rows, "regional_targets": target_rows, **tables,
+                   "quality": quality_doc, "stats": stats_doc, "dashboard_data": dashboard_doc}
+        written = {name: job.result() for name, job in written.items()}
     _manifest(spark, written).coalesce(1).write.parquet(f"{run}/manifest")
     storage.commit(spark, run)
     return spark.read.parquet(f"{storage.latest_run(spark, base)}/manifest")
@@ -190,7 +202,8 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
 def sql_diagnostic_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     """The warehouse-style run: store the cleaned table once, publish it as the view
-    `clean_sales`, and store six result sets read from it; returns a manifest."""
+    `clean_sales`, and store six result sets read from it (as concurrent jobs);
+    returns a manifest."""
     base = storage.job_base(spark, "sql_diagnostic_batch", out_dir)
     run = storage.new_run(base)
     raw = read_opportunities(spark, data_dir)
@@ -206,8 +219,9 @@ def sql_diagnostic_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "category_diagnostic": benchmarks.category_diagnostic(clean, cfg),
         "loss_queue": summaries.large_deal_loss_queue(clean, cfg),
     }
-    for name, df in results.items():
-        stored[name] = storage.write_parquet(df, f"{run}/{name}")
+    with ThreadPoolExecutor(max_workers=BATCH_CONCURRENT_JOBS) as pool:
+        jobs = {name: pool.submit(storage.write_parquet, df, f"{run}/{name}") for name, df in results.items()}
+        stored.update({name: job.result() for name, job in jobs.items()})
     _manifest(spark, stored).coalesce(1).write.parquet(f"{run}/manifest")
     storage.commit(spark, run)
     return spark.read.parquet(f"{storage.latest_run(spark, base)}/manifest")
