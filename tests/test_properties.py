@@ -39,8 +39,10 @@ def make_raw(spark, rows):
 @given(rows=st.lists(ROW, min_size=1, max_size=25))
 def test_group_totals_add_up(spark, rows):
     clean = clean_sales(make_raw(spark, rows))
+    # A sum over no groups (every row lacks an id) is NULL in SQL; the totals are then 0.
     by_region = summaries.summarize(clean, ["region"]).agg(
-        F.sum("opportunities").alias("n"), F.sum("wins").alias("w"), F.sum("revenue").alias("r")).collect()[0]
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(a) for c, a in (("opportunities", "n"), ("wins", "w"),
+                                                                ("revenue", "r"))]).collect()[0]
     n = sum(1 for r in rows if r[0] is not None)
     w = sum(1 for r in rows if r[0] is not None and (r[7] or "").strip(" ") == "Won")
     rev = sum((r[8] or 0) for r in rows if r[0] is not None)
