@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quotalens.llm.storage import store
+from quotalens.llm.storage import hinted, store
 
 WINDOW = 8
 #: Windows of a document start at every fourth word, those of the benchmark at every word, so
@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     there = lambda words: F.slice(words, F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
     side_by_side = F.arrays_zip(there(F.col("item_words")).alias("kind"), here(template_words(own)).alias("found"),
                                 there(F.split("item", " ", -1)).alias("item"), here(F.split(own, " ", -1)).alias("doc"))
-    aligned = (docs.select("doc_id", "text").join(places, "doc_id").join(items, "item_id")
+    aligned = (docs.select("doc_id", "text").join(hinted(places), "doc_id").join(items, "item_id")
                .select("doc_id", "item_id", F.size("item_words").alias("n"), F.filter(side_by_side, lambda p: p["kind"] == p["found"]).alias("same")))
     slots = aligned.withColumn("share", F.size("same") / F.col("n")).withColumn(
         "slots", F.filter("same", lambda p: p["kind"].isin("<number>", "<name>", "<unit>")))
@@ -85,4 +85,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark item; all columns and repeated rows stay."""
     leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(store(leaks, "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(hinted(store(leaks, "leaks")), "doc_id", "left_anti").select(*docs.columns)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quotalens.llm.storage import store
+from quotalens.llm.storage import hinted, store
 from quotalens.llm.text import WORD
 
 #: Parts into which each source's shuffled documents, and the queue, are cut for running sums.
@@ -88,3 +88,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0, 2.0, 3.0), max
     repeats = sum((F.coalesce(time(k) <= cut, F.lit(False)).cast("int") for k in range(max_repeats)), F.lit(0))
     once = F.coalesce(time(0) <= cut, F.lit(False)).cast("int")
     return queue.withColumn("repeats", F.when(F.col("size") > 0, repeats).otherwise(once)).drop("half_served")
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with their own columns."""
+    taken = store(mix.where(F.col("repeats") > 0).groupBy("doc_id").agg(F.max("repeats").alias("_repeats")), "taken")
+    return (docs.join(hinted(taken), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+            .select(*docs.columns))

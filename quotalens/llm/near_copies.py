@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quotalens.llm.components import connected
-from quotalens.llm.storage import store
+from quotalens.llm.storage import hinted, store
 from quotalens.llm.text import mix, slices, words
 
 #: n-grams that come last in the global order, at most; the frequency is counted over all documents.
@@ -30,8 +30,6 @@ FREQUENT = 200_000
 SEEN = 4
 #: Documents compared in one tree.
 TREE_SIZE = 256
-#: Rows of ids up to which a table is broadcast (8 bytes each).
-BROADCAST_IDS = 4_000_000
 RARE_BITS = 62
 
 
@@ -126,11 +124,6 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], (len(keys) - 1 - np.arange(len(keys)))[order]
 
 
-def _few(ids: DataFrame) -> DataFrame:
-    """The stored table with a broadcast hint if it is small enough."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, order) -> DataFrame:
     """Which of the pairs (a, b) are similar: their sets meet in trees of at most about TREE_SIZE members."""
     many = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
@@ -144,7 +137,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, order) -
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([k.tobytes() for k in found], pa.binary())], names=["doc_id", "keys"])
 
     ids = store(wanted.select("doc_id").distinct(), "tree-ids")
-    known = store(docs.join(_few(ids), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, keys binary"), "tree-sets")
+    known = store(docs.join(hinted(ids), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, keys binary"), "tree-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((a, t, d, k) for batch in batches for a, t, d, k in zip(*(batch.column(c).to_pylist() for c in ("a", "tree", "doc_id", "keys"))))
@@ -190,14 +183,14 @@ def link_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     sets = store(docs.mapInArrow(digest, "doc_id long, n long, one long, two long, first array<long>"), "shingle-sets")
     # Documents with equal sets are one text, named by the smallest doc_id.
     texts = store(sets.where(F.col("n") > 0).groupBy("n", "one", "two").agg(F.min("doc_id").alias("text_id")), "distinct-sets")
-    entries = store(sets.join(_few(texts.select(F.col("text_id").alias("doc_id"))), "doc_id", "left_semi")
+    entries = store(sets.join(hinted(texts.select(F.col("text_id").alias("doc_id"))), "doc_id", "left_semi")
                     .select("doc_id", "n", F.posexplode("first").alias("at", "key")).dropDuplicates(["doc_id", "key"]), "first-keys")
     near = lambda a, b: (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
     # First against the smallest document of each group, ...
     groups = entries.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.count("*").alias("members")).where(F.col("members") > 1)
     groups = store(groups.select("key", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a")), "key-groups")
-    shared = store(entries.join(_few(groups), "key"), "shared-keys")
+    shared = store(entries.join(hinted(groups), "key"), "shared-keys")
     first_pairs = store(shared.where((F.col("doc_id") != F.col("a")) & near("n", "n_a")).select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
     links = _verify(first_pairs, docs, size, percent, order)
     found = connected(links)
@@ -221,6 +214,9 @@ def link_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
-    """One document of each component stays: the one with the smallest doc_id. All columns stay."""
-    kept = link_near_copies(docs, size, percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(store(kept, "kept"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each component stays: the one with the smallest doc_id. All columns stay.
+    Of repeated rows of that document, one stays."""
+    linked = link_near_copies(docs, size, percent)
+    kept = store(linked.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
+    rest = docs.join(hinted(kept.select("doc_id")), "doc_id", "left_semi").select(*docs.columns)
+    return rest.dropDuplicates(["doc_id"]) if kept.where("n > 1").limit(1).count() else rest

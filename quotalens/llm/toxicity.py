@@ -152,3 +152,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (rows.mapInArrow(score, "doc_id long, score double")
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below `threshold`; all columns and repeated rows stay."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.intercept))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityModel(*shared.value)
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(own.score([t or "" for t in part.column("text").to_pylist()]) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
