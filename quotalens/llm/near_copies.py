@@ -130,21 +130,12 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, order) -
     members = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), "trees").alias("tree"), F.col("b").alias("doc_id"))
     wanted = store(members.unionAll(members.select("a", "tree", F.col("a").alias("doc_id")).distinct()), "tree-members")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found = ordered_sets(part.column("text"), size, *order.value)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([k.tobytes() for k in found], pa.binary())], names=["doc_id", "keys"])
-
-    ids = store(wanted.select("doc_id").distinct(), "tree-ids")
-    known = store(docs.join(hinted(ids), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, keys binary"), "tree-sets")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((a, t, d, k) for batch in batches for a, t, d, k in zip(*(batch.column(c).to_pylist() for c in ("a", "tree", "doc_id", "keys"))))
+        rows = ((a, t, d, k) for batch in batches for part in slices(batch) for a, t, d, k in zip(
+            *(part.column(c).to_pylist() for c in ("a", "tree", "doc_id")), ordered_sets(part.column("text"), size, *order.value)))
         for (a, _), group in groupby(rows, key=lambda r: r[:2]):
             tree, own = PrefixTree(np.zeros(0, np.int64)), None
             for _, _, member, keys in group:
-                keys = np.frombuffer(keys, np.int64)
                 if member == a:
                     own = keys
                 else:
@@ -153,7 +144,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, order) -
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([a] * len(found)), pa.array(found)], names=["a", "b"])
 
-    together = wanted.join(known, "doc_id").select("a", "tree", "doc_id", "keys").repartition("a", "tree").sortWithinPartitions("a", "tree")
+    # The texts travel, not their sets: those are several times larger and don't compress.
+    together = docs.join(hinted(wanted), "doc_id").select("a", "tree", "doc_id", "text").repartition("a", "tree").sortWithinPartitions("a", "tree")
     return store(together.mapInArrow(compare, "a long, b long"), "similar")
 
 
@@ -184,7 +176,7 @@ def link_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     # Documents with equal sets are one text, named by the smallest doc_id.
     texts = store(sets.where(F.col("n") > 0).groupBy("n", "one", "two").agg(F.min("doc_id").alias("text_id")), "distinct-sets")
     entries = store(sets.join(hinted(texts.select(F.col("text_id").alias("doc_id"))), "doc_id", "left_semi")
-                    .select("doc_id", "n", F.posexplode("first").alias("at", "key")).dropDuplicates(["doc_id", "key"]), "first-keys")
+                    .select("doc_id", "n", F.posexplode("first").alias("at", "key")), "first-keys")
     near = lambda a, b: (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
     # First against the smallest document of each group, ...

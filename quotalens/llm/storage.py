@@ -10,7 +10,7 @@ from quotalens.plans.storage import work_root
 
 
 #: Rows of ids and small numbers up to which a table is broadcast (at most 32 bytes each).
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
