@@ -6,9 +6,9 @@ share an n-gram among their first few, so documents meet in groups by those. In
 holds the sets of the members; walking it with one set counts the overlap once for all members
 with the same beginning, and leaves a branch as soon as what remains is too short.
 
-Copies with equal sets count as one. Members of a large group are compared with its first
-member, and then only those that are still in different components with each other: links that
-cannot change a component are not looked for.
+Copies with equal sets count as one. The members of a group are compared with its first member, and
+with each other only where that left them in different components. Large groups are cut into
+blocks: each pair of blocks is a tree of its own, and their pairs of documents are never listed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from quotalens.llm.text import mix, slices, words
 FREQUENT = 200_000
 #: Times an n-gram must occur in one batch of documents to be counted as a candidate for these.
 SEEN = 4
+#: Texts that must share one of their first n-grams for it to be moved among the frequent ones.
+COMMON = 6
+#: Members up to which a group may list pairs of documents.
+SMALL_GROUP = 64
 #: Documents compared in one tree.
 TREE_SIZE = 256
 RARE_BITS = 62
@@ -124,28 +128,41 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], (len(keys) - 1 - np.arange(len(keys)))[order]
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, order) -> DataFrame:
-    """Which of the pairs (a, b) are similar: their sets meet in trees of at most about TREE_SIZE members."""
-    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
-    members = pairs.join(many, "a").select("a", F.pmod(F.xxhash64("b"), "trees").alias("tree"), F.col("b").alias("doc_id"))
-    wanted = store(members.unionAll(members.select("a", "tree", F.col("a").alias("doc_id")).distinct()), "tree-members")
+def _extended(keys: np.ndarray, rank: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent n-grams with more of them, which come before those already known."""
+    more = more[more < (1 << RARE_BITS)]
+    both = np.concatenate((keys, more))
+    places = np.concatenate((rank + len(more), np.arange(len(more))[::-1]))
+    order = np.argsort(both)
+    return both[order], places[order]
+
+
+def _compare(trees: DataFrame, docs: DataFrame, size: int, percent: int, order) -> DataFrame:
+    """Similar pairs (a, b) among documents that meet in a tree.
+
+    trees: hub and tree name a tree; stored says whether it holds the document, asked whether
+    the document is compared with those it holds.
+    """
+    trees = store(trees, "trees")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((a, t, d, k) for batch in batches for part in slices(batch) for a, t, d, k in zip(
-            *(part.column(c).to_pylist() for c in ("a", "tree", "doc_id")), ordered_sets(part.column("text"), size, *order.value)))
-        for (a, _), group in groupby(rows, key=lambda r: r[:2]):
-            tree, own = PrefixTree(np.zeros(0, np.int64)), None
-            for _, _, member, keys in group:
-                if member == a:
-                    own = keys
-                else:
-                    tree.insert(keys, member)
-            found = sorted(set(tree.similar(own, percent))) if own is not None else []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array([a] * len(found)), pa.array(found)], names=["a", "b"])
+        rows = ((*row, keys) for batch in batches for part in slices(batch) for *row, keys in zip(
+            *(part.column(c).to_pylist() for c in ("hub", "tree", "doc_id", "stored", "asked")), ordered_sets(part.column("text"), size, *order.value)))
+        for _, group in groupby(rows, key=lambda r: r[:2]):
+            tree, questions, links = PrefixTree(np.zeros(0, np.int64)), [], set()
+            for _, _, doc_id, stored, asked, keys in group:
+                if stored:
+                    tree.insert(keys, doc_id)
+                if asked:
+                    questions.append((doc_id, keys))
+            for doc_id, keys in questions:
+                links.update((doc_id, other) for other in tree.similar(keys, percent) if other != doc_id)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*sorted(links))], names=["a", "b"])
 
     # The texts travel, not their sets: those are several times larger and don't compress.
-    together = docs.join(hinted(wanted), "doc_id").select("a", "tree", "doc_id", "text").repartition("a", "tree").sortWithinPartitions("a", "tree")
+    together = (docs.join(hinted(trees), "doc_id").select("hub", "tree", "doc_id", "stored", "asked", "text")
+                .repartition("hub", "tree").sortWithinPartitions("hub", "tree"))
     return store(together.mapInArrow(compare, "a long, b long"), "similar")
 
 
@@ -172,32 +189,56 @@ def link_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n), pa.array(one), pa.array(two), pa.ListArray.from_arrays(
                     pa.array(ends), pa.array(np.concatenate(first)))], names=["doc_id", "n", "one", "two", "first"])
 
-    sets = store(docs.mapInArrow(digest, "doc_id long, n long, one long, two long, first array<long>"), "shingle-sets")
-    # Documents with equal sets are one text, named by the smallest doc_id.
-    texts = store(sets.where(F.col("n") > 0).groupBy("n", "one", "two").agg(F.min("doc_id").alias("text_id")), "distinct-sets")
-    entries = store(sets.join(hinted(texts.select(F.col("text_id").alias("doc_id"))), "doc_id", "left_semi")
-                    .select("doc_id", "n", F.posexplode("first").alias("at", "key")), "first-keys")
+    def first_keys() -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Sets, distinct texts, and the first keys of those."""
+        sets = store(docs.mapInArrow(digest, "doc_id long, n long, one long, two long, first array<long>"), "shingle-sets")
+        # Documents with equal sets are one text, named by the smallest doc_id.
+        texts = store(sets.where(F.col("n") > 0).groupBy("n", "one", "two").agg(F.min("doc_id").alias("text_id")), "distinct-sets")
+        entries = sets.join(hinted(texts.select(F.col("text_id").alias("doc_id"))), "doc_id", "left_semi")
+        return sets, texts, entries.select("doc_id", "n", F.posexplode("first").alias("at", "key"))
+
+    # The first keys show which n-grams are shared more often than the counts by batch could tell:
+    # with those moved to the end of the order as well, hardly any document meets others by them.
+    common = first_keys()[2].groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
+    order = docs.sparkSession.sparkContext.broadcast(_extended(*order.value, common["key"].to_numpy(np.int64)))
+    sets, texts, entries = first_keys()
+    entries = store(entries, "first-keys")
+
+    groups = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("members")).where(F.col("members") > 1)
+              .select("key", F.col("first.doc_id").alias("hub"), F.col("first.n").alias("n_hub"), "members"))
+    shared = store(entries.join(hinted(store(groups, "key-groups")), "key"), "shared-keys")
     near = lambda a, b: (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
-
-    # First against the smallest document of each group, ...
-    groups = entries.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.count("*").alias("members")).where(F.col("members") > 1)
-    groups = store(groups.select("key", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a")), "key-groups")
-    shared = store(entries.join(hinted(groups), "key"), "shared-keys")
-    first_pairs = store(shared.where((F.col("doc_id") != F.col("a")) & near("n", "n_a")).select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
-    links = _verify(first_pairs, docs, size, percent, order)
+    yes, no = F.lit(True), F.lit(False)
+
+    def stars(pairs: DataFrame) -> DataFrame:
+        """Trees in which each document of column hub is compared with all others it is paired with."""
+        trees = pairs.groupBy("hub").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
+        others = pairs.join(trees, "hub").select("hub", (-1 - F.pmod(F.xxhash64("doc_id"), "trees")).alias("tree"), "doc_id", yes.alias("stored"), no.alias("asked"))
+        return others.unionAll(others.select("hub", "tree", F.col("hub").alias("doc_id"), no, yes).distinct())
+
+    # First each group's members against its smallest document, ...
+    first = store(shared.where((F.col("doc_id") != F.col("hub")) & near("n", "n_hub")).select("hub", "doc_id").distinct(), "pairs")
+    links = _compare(stars(first), docs, size, percent, order)
+    # ... then members that are still in different components: in small groups the pairs whose sizes
+    # and places of the shared n-gram allow it, ...
     found = connected(links)
-    # ... then between members that are still apart.
     placed = store(shared.join(found, shared.doc_id == found.node, "left")
-                   .select("key", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")), "placed-keys")
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_keys = store(placed.join(apart, "key"), "open-keys")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
+                   .select("key", "hub", "members", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")), "placed-keys")
+    x, y = (placed.where(F.col("members") <= SMALL_GROUP).alias(k) for k in "xy")
     possible = F.least(F.col("x.at"), F.col("y.at")) + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    rest = (x.join(y, F.col("x.key") == F.col("y.key"))
-            .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & near("x.n", "y.n")
-                   & ((100 + percent) * possible >= percent * (F.col("x.n") + F.col("y.n"))))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = _verify(store(rest.join(first_pairs, ["a", "b"], "left_anti"), "pairs"), docs, size, percent, order)
+    pairs = (x.join(y, F.col("x.key") == F.col("y.key"))
+             .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & near("x.n", "y.n")
+                    & ((100 + percent) * possible >= percent * (F.col("x.n") + F.col("y.n"))))
+             .select(F.col("x.doc_id").alias("hub"), F.col("y.doc_id").alias("doc_id")).distinct().join(first, ["hub", "doc_id"], "left_anti"))
+    # ... and in large ones every block of members with every other.
+    large = placed.where((F.col("members") > SMALL_GROUP) & (F.col("doc_id") != F.col("hub")))
+    sizes = (large.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count_distinct("doc_id").alias("size"))
+             .where("low < high").select("hub", F.ceil(F.col("size") / TREE_SIZE).cast("int").alias("blocks")))
+    blocks = (large.select("hub", "doc_id").distinct().join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("hub", (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).cast("long").alias("tree"), "doc_id",
+                      (F.col("block") <= F.col("other")).alias("stored"), (F.col("block") >= F.col("other")).alias("asked")))
+    more = _compare(stars(store(pairs, "pairs")).unionAll(blocks), docs, size, percent, order)
     component = store(connected(links.unionAll(more)), "components")
 
     named = texts.join(component, texts.text_id == component.node, "left").select("n", "one", "two", F.coalesce("component", "text_id").alias("component_id"))
