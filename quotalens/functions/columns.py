@@ -21,7 +21,7 @@ def trim_spaces(c: Column) -> Column:
 
 def strip_whitespace(c: Column) -> Column:
     """Remove every leading and trailing white-space character (tabs included)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def cents(c: Column) -> Column:
