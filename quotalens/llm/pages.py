@@ -1,8 +1,8 @@
 """Extract the main text of web pages by comparing each with its nearest neighbour.
 
 A page becomes a sequence of text blocks. Pages of one host are sorted by URL path and each is
-compared with the one before it: blocks that both have, in the same order (their longest common
-subsequence), belong to the site's template and are deleted. Blocks inside a page's article are
+compared with the ones before and after it: blocks that two pages have in the same order (their
+longest common subsequence) belong to the site's template and are deleted. Blocks inside a page's article are
 its own even if another page repeats them; what markup names as menus, notices, adverts, forms
 or comments never becomes a block.
 """
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quotalens.llm.storage import store
+from quotalens.llm.text import slices
 
 #: Elements whose content is never main text.
 SKIPPED = frozenset("nav header footer aside form script style noscript template button select textarea iframe svg canvas object dialog menu head".split())
@@ -87,17 +88,17 @@ def blocks(source: str) -> list[tuple[str, bool]]:
     return found
 
 
-def own_text(page: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The page's text without what it shares with its neighbour. If it has an article, only that."""
+def own_text(page: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
+    """The page's text without what it shares with its neighbours. If it has an article, only that."""
     if any(inside for _, inside in page):
         return "\n".join(line for line, inside in page if inside)
-    lines = [line for line, _ in page]
-    if neighbour:
+    lines, template = [line for line, _ in page], set()
+    for neighbour in neighbours:
         other = [line for line, _ in neighbour]
         shared = {a + k for a, _, n in SequenceMatcher(None, lines, other, autojunk=False).get_matching_blocks() for k in range(n)}
         if len(shared) < len(lines):        # else it is the same page under another URL
-            lines = [line for k, line in enumerate(lines) if k not in shared]
-    return "\n".join(lines)
+            template |= shared
+    return "\n".join(line for k, line in enumerate(lines) if k not in template)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -118,30 +119,24 @@ def extract_pages(pages: DataFrame) -> DataFrame:
                     .repartition("host", "near").sortWithinPartitions("host", "near", "path", "page_id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, before, waiting = None, None, None
+        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+        group, before, waiting = None, [], None     # a page waits for the one after it
 
-        def row(page: tuple, neighbour: list | None) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"page_id": [page[0]], "url": [page[1]], "text": [own_text(page[2], neighbour)]}, schema=schema)
+        def row(page: tuple, neighbours: list) -> dict:
+            return {"page_id": page[0], "url": page[1], "text": own_text(page[2], neighbours)}
 
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
         for batch in batches:
-            out = []
-            for page_id, url, source, host, near_path in zip(*(batch.column(c) for c in ("page_id", "url", "html", "host", "near"))):
-                page = (page_id.as_py(), url.as_py(), blocks(source.as_py() or ""))
-                here = (host.as_py(), near_path.as_py())
-                if here != group:
-                    if waiting:
-                        out.append(row(waiting, None))
-                    group, waiting = here, page         # the first of a group waits for the second
-                else:
+            for part in slices(batch, "html"):
+                out = []
+                for page_id, url, source, *here in zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "html", "host", "near"))):
+                    page = (page_id, url, blocks(source or ""))
                     if waiting:
-                        out.append(row(waiting, page[2]))
-                        waiting = None
-                    out.append(row(page, before))
-                before = page[2]
-            if out:
-                yield pa.Table.from_batches(out).combine_chunks().to_batches()[0]
+                        out.append(row(waiting, before + ([page[2]] if here == group else [])))
+                    before = [waiting[2]] if waiting and here == group else []
+                    group, waiting = here, page
+                if out:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
         if waiting:
-            yield row(waiting, None)
+            yield pa.RecordBatch.from_pylist([row(waiting, before)], schema=schema)
 
     return sorted_pages.select("page_id", "url", "html", "host", "near").mapInArrow(compare, "page_id long, url string, text string")
