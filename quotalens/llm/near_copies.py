@@ -26,7 +26,7 @@ from quotalens.llm.text import mix, slices, words
 
 #: n-grams that come last in the global order, at most; the frequency is counted over all documents.
 FREQUENT = 200_000
-#: Times an n-gram must occur in one batch of documents to be counted as a candidate for these.
+#: Documents in a run of about 8 MB of text that must hold an n-gram to be a candidate for these.
 SEEN = 4
 #: Texts that must share one of their first n-grams for it to be moved among the frequent ones.
 COMMON = 6
@@ -117,13 +117,14 @@ def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)
         for batch in batches:
-            sets = [k for part in slices(batch) for k in ordered_sets(part.column("text"), size, none, none)]
-            keys, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[n >= SEEN]), pa.array(n[n >= SEEN])], names=["key", "n"])
+            for run in slices(batch, limit=8 << 20):
+                sets = [k for part in slices(run) for k in ordered_sets(part.column("text"), size, none, none)]
+                keys, n = np.unique(np.concatenate(sets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[n >= SEEN]), pa.array(n[n >= SEEN])], names=["key", "n"])
 
     top = (docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas())
-    keys = top["key"].to_numpy(np.int64)
+           .orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow())
+    keys = top["key"].to_numpy()
     order = np.argsort(keys)
     return keys[order], (len(keys) - 1 - np.arange(len(keys)))[order]
 
@@ -199,8 +200,8 @@ def link_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
 
     # The first keys show which n-grams are shared more often than the counts by batch could tell:
     # with those moved to the end of the order as well, hardly any document meets others by them.
-    common = first_keys()[2].groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    order = docs.sparkSession.sparkContext.broadcast(_extended(*order.value, common["key"].to_numpy(np.int64)))
+    common = first_keys()[2].groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    order = docs.sparkSession.sparkContext.broadcast(_extended(*order.value, common["key"].to_numpy()))
     sets, texts, entries = first_keys()
     entries = store(entries, "first-keys")
 

@@ -149,10 +149,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
                 rows = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), part.column("label"), part.column("weight")], names=["x", "label", "weight"])
 
-    rows = sample.mapInArrow(encode, "x binary, label int, weight double").toPandas()
-    if rows.empty:
+    rows = sample.mapInArrow(encode, "x binary, label int, weight double").toArrow()
+    if not rows.num_rows:
         return train(np.zeros((2, FEATURES), np.float32), np.arange(3), np.array([0, 1]), np.ones(2), epochs=0)
-    bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in rows["x"]]
+    bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES) for b in rows["x"].to_pylist()]
     first = np.concatenate(([0], np.cumsum([len(b) for b in bags])))
     return train(np.concatenate(bags).astype(np.float32), first, rows["label"].to_numpy(), rows["weight"].to_numpy())
 

@@ -18,7 +18,7 @@ TOKEN_SCHEMA = "doc_id long, shard int, start_in_shard long, n_tokens long, lang
 RARE_SPACES = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
                "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 # Encoded pieces that a worker remembers at most.
-CACHE_PIECES = 2_000_000
+CACHE_PIECES = 500_000
 WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "v2",                 # delta encoding where there is no dictionary

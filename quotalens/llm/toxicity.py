@@ -124,9 +124,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32))), part.column("label"),
                                                   part.column("weight")], names=["buckets", "label", "weight"])
 
-    rows = sample.mapInArrow(features, "buckets array<int>, label int, weight double").toPandas()
-    row = np.repeat(np.arange(len(rows)), rows["buckets"].map(len))
-    bucket = np.concatenate([np.asarray(b, np.int64) for b in rows["buckets"]])
+    rows = sample.mapInArrow(features, "buckets array<int>, label int, weight double").toArrow()
+    lists = pa.concat_arrays(rows["buckets"].chunks)
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    bucket = lists.flatten().to_numpy().astype(np.int64)
     names, column = np.unique(bucket, return_inverse=True)
     w, b = logistic_regression(row, column, ratios[bucket], rows["label"].to_numpy(), rows["weight"].to_numpy(), len(names))
     weights[names] = w * ratios[names]
