@@ -137,3 +137,16 @@ def test_dashboard_document_shape(clean, targets):
     reps = doc.periods["All"].sales_rep
     assert [r.sales_rep for r in reps] == ["A", "B"]
     assert [t.quarter for t in doc.trend] == ["2024-Q1"]
+
+
+def test_quarterly_trend(clean, targets):
+    (r,) = scorecards.quarterly_trend(clean, targets).collect()
+    assert (r.quarter, r.target, r.revenue) == ("2024-Q1", 2000, 1375)
+    assert (r.attainment, r.win_rate, r.avg_discount, r.gross_margin) == pytest.approx((1375 / 2000, 2 / 4, 0.65 / 4, 325 / 1375))
+
+
+def test_rep_diagnostic_lowest_converter_first(clean):
+    a, b = benchmarks.rep_diagnostic(clean).collect()
+    assert (a.sales_rep, a.opportunities, a.wins, a.revenue) == ("A", 3, 1, 900)
+    assert (a.win_rate, a.benchmark_win_rate, a.avg_discount, a.gross_margin) == pytest.approx((1 / 3, 3 / 4, 0.2, 200 / 900))
+    assert (b.sales_rep, b.win_rate, b.win_rate_gap) == ("B", 1, pytest.approx(-1 / 4))
