@@ -12,11 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.functions.columns import is_focus, trim_spaces
+from quotalens.functions.columns import is_focus, trim_spaces, typed_sales_columns
 from quotalens.operators import benchmarks, periods, quality, scorecards, segments, summaries
 from quotalens.operators.cleaning import add_discount_band, clean_sales
 from quotalens.plans import storage
-from quotalens.schema import CLEAN_SALES_SCHEMA, TARGET_COLUMNS
+from quotalens.schema import CLEAN_SALES_SCHEMA, SALES_COLUMNS, TARGET_COLUMNS
 from quotalens.sources.csv_files import read_csv, read_sales_csv
 from quotalens.sources.tables import read_opportunities, read_targets
 
@@ -93,23 +93,33 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     """Split raw rows into a clean table and a quarantine of rows breaking any rule.
 
     One write, partitioned by outcome, places every input row in exactly one of
-    the two tables; the clean table holds the passing rows in cleaned form.
+    the two tables: passing rows in cleaned form (see `passing_rows`), the others
+    as they came, in the column `rejected`. The repeated ids are stored first, so
+    that the rows of a hot id are split over tasks.
     Returns the quarantined rows (id, date, region, status, arrival, rules).
     """
     base = storage.job_base(spark, "invalid_row_quarantine", out_dir)
     run = storage.new_run(base)
-    tagged = quality.tag_failed_rules(read_opportunities(spark, data_dir), cfg)
-    outcome = F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-    tagged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{run}/split")
-    split = spark.read.parquet(f"{run}/split")
-    clean_sales(split.where(F.col("outcome") == "clean")).write.parquet(f"{run}/clean")
+    raw = read_opportunities(spark, data_dir)
+    quality.repeated_ids(raw).write.parquet(f"{run}/_repeated_ids")
+    tagged = quality.tag_failed_rules(raw, cfg, spark.read.parquet(f"{run}/_repeated_ids"))
+    passes = F.size("failed_rules") == 0
+    (tagged.select(*[F.when(passes, c).alias(name) for name, c in zip(SALES_COLUMNS, typed_sales_columns())],
+                   F.when(~passes, F.struct(*raw.columns)).alias("rejected"), "failed_rules",
+                   F.when(passes, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
+     .write.partitionBy("outcome").parquet(f"{run}/split"))
     storage.commit(spark, run)
     done = spark.read.parquet(f"{storage.latest_run(spark, base)}/split")
     return done.where(F.col("outcome") == "quarantine").select(
-        "order_id", "order_date",
-        trim_spaces(F.col("region")).alias("region"),
-        trim_spaces(F.col("deal_status")).alias("deal_status"),
-        "ingested_at", "failed_rules")
+        "rejected.order_id", "rejected.order_date",
+        trim_spaces(F.col("rejected.region")).alias("region"),
+        trim_spaces(F.col("rejected.deal_status")).alias("deal_status"),
+        "rejected.ingested_at", "failed_rules")
+
+
+def passing_rows(spark: SparkSession, run: str) -> DataFrame:
+    """The clean table of a committed quarantine run: rows that broke no rule."""
+    return spark.read.parquet(f"{run}/split").where(F.col("outcome") == "clean").select(*SALES_COLUMNS)
 
 
 # Dimensions whose (region, value) state feeds the batch's report tables.

@@ -58,8 +58,11 @@ def test_quarantine_places_every_row_once(spark, tmp_path):
     out = str(tmp_path / "out")
     quarantined = outputs.invalid_row_quarantine(spark, data, out).collect()
     run = storage.latest_run(spark, f"{out}/invalid_row_quarantine")
-    clean_rows = spark.read.parquet(f"{run}/clean").count()
-    assert clean_rows + len(quarantined) == raw.count()
+    clean = outputs.passing_rows(spark, run)
+    assert clean.count() + len(quarantined) == raw.count()
+    kept = [r.order_id for r in clean.collect()]
+    assert sorted(map(tuple, clean.collect())) == sorted(
+        map(tuple, clean_sales(raw).where(F.col("order_id").isin(kept)).collect()))
     rules = sorted(tuple(r.failed_rules) for r in quarantined)
     footer = [r for r in rules if "order_id" in r]
     assert len(footer) == 1 and {"status", "region", "discount", "quarter"} <= set(footer[0])
