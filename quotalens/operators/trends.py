@@ -155,36 +155,34 @@ def rep_quarterly_trend(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG
 
 
 def rep_ramp_curve(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per region and sales rep, each quarter counted from the rep's first quarter:
-    win rate and revenue in it, the rep's win rate so far, and the pooled win rate
-    of all the region's reps in the same quarter of their tenure.
-
-    `tenure_quarter` is 0 in the rep's first `YYYY-Qn` quarter and counts calendar
-    quarters, so a quarter without opportunities leaves a gap instead of shifting
-    the later ones. A quarter label that is not a quarter keeps its row with NULL
-    tenure and no running or region figures.
+    """How new reps ramp: per region and sales rep, each quarter counted from the rep's
+    first quarter in any region, with win rate and revenue in it, the win rate so far, and
+    the pooled win rate of all the region's new reps in the same quarter of their tenure.
+
+    Quarters are those of the order date; one without opportunities leaves a gap in
+    `tenure_quarter` instead of shifting the later ones. Reps already active in the
+    table's first quarter are left out, as nothing shows when they started; so are
+    rows without a rep or an order date.
     """
+    d = F.col("order_date")
     keys = ("region", "sales_rep")
-    per_quarter = (sales.groupBy(*keys, "quarter").agg(*state_aggs(cfg))
-                   .select(*keys, "quarter", quarter_index(F.col("quarter")).alias("q_idx"), "n", "won", "rev"))
-    tenure = F.col("q_idx") - F.min("q_idx").over(Window.partitionBy(*keys))
-    ramp = per_quarter.select("*", tenure.alias("tenure_quarter"))
-    known = F.col("tenure_quarter").isNotNull()
+    per_quarter = (sales.where(d.isNotNull() & F.col("sales_rep").isNotNull())
+                   .groupBy(*keys, quarter_label(d).alias("quarter"), (F.year(d) * 4 + F.quarter(d)).alias("q_idx"))
+                   .agg(*state_aggs(cfg)))
+    started = per_quarter.select(
+        *keys, "quarter", "q_idx", "n", "won", "rev",
+        F.min("q_idx").over(Window.partitionBy("sales_rep")).alias("first_idx"),
+        F.min("q_idx").over(Window.partitionBy()).alias("table_idx"))
+    ramp = (started.where(F.col("first_idx") > F.col("table_idx"))
+            .withColumn("tenure_quarter", F.col("q_idx") - F.col("first_idx")))
     so_far = (Window.partitionBy(*keys).orderBy("tenure_quarter")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cohort = Window.partitionBy("region", "tenure_quarter")
-
-    def masked(c: Column) -> Column:
-        return F.when(known, c)
-
-    def total(c: str, over: Window) -> Column:
-        return masked(F.sum(F.when(known, F.col(c))).over(over))
-
     figures = ramp.select(
         *keys, "quarter", "tenure_quarter", "n", "won", "rev",
-        total("n", so_far).alias("n_to_date"), total("won", so_far).alias("won_to_date"),
-        masked(F.count("*").over(cohort)).alias("region_reps_at_tenure"),
-        total("n", cohort).alias("c_n"), total("won", cohort).alias("c_won"))
+        F.sum("n").over(so_far).alias("n_to_date"), F.sum("won").over(so_far).alias("won_to_date"),
+        F.count("*").over(cohort).alias("region_reps_at_tenure"),
+        F.sum("n").over(cohort).alias("c_n"), F.sum("won").over(cohort).alias("c_won"))
     return figures.select(
         *keys, "quarter", "tenure_quarter",
         F.col("n").alias("opportunities"), F.col("won").alias("wins"), win_rate().alias("win_rate"),
@@ -343,31 +341,22 @@ FROM c"""
 
 # Reference SQL (DuckDB) for the rep ramp curve.
 REP_RAMP_CURVE_SQL = f"""WITH clean AS ({CLEAN_SALES_SQL}),
-g AS (SELECT region, sales_rep, quarter,
-             CASE WHEN regexp_full_match(quarter, '[0-9]{{4}}-Q[1-4]')
-                  THEN CAST(substr(quarter, 1, 4) AS INTEGER) * 4 + CAST(substr(quarter, 7, 1) AS INTEGER) - 1
-             END AS q_idx,
+g AS (SELECT region, sales_rep, concat(year(order_date), '-Q', quarter(order_date)) AS quarter,
+             CAST(year(order_date) * 4 + quarter(order_date) AS INTEGER) AS q_idx,
              COUNT(*) AS n, COUNT(*) FILTER (WHERE deal_status = 'Won') AS won,
              CAST(COALESCE(SUM(revenue), 0) AS DOUBLE) AS revenue
-      FROM clean GROUP BY region, sales_rep, quarter),
-t AS (SELECT *, q_idx - min(q_idx) OVER (PARTITION BY region, sales_rep) AS tenure_quarter FROM g),
-r AS (SELECT t.*,
-             CAST(SUM(n) OVER (PARTITION BY region, sales_rep ORDER BY tenure_quarter
-                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_to_date,
-             CAST(SUM(won) OVER (PARTITION BY region, sales_rep ORDER BY tenure_quarter
-                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS won_to_date,
-             COUNT(*) OVER (PARTITION BY region, tenure_quarter) AS reps,
-             SUM(n) OVER (PARTITION BY region, tenure_quarter) AS c_n,
-             SUM(won) OVER (PARTITION BY region, tenure_quarter) AS c_won
-      FROM t WHERE tenure_quarter IS NOT NULL)
-SELECT region, sales_rep, quarter, tenure_quarter, n AS opportunities, won AS wins,
+      FROM clean WHERE order_date IS NOT NULL AND sales_rep IS NOT NULL GROUP BY ALL),
+starts AS (SELECT sales_rep, min(q_idx) AS first_idx FROM g GROUP BY sales_rep
+           HAVING min(q_idx) > (SELECT min(q_idx) FROM g)),
+t AS (SELECT g.*, q_idx - first_idx AS tenure_quarter FROM g JOIN starts USING (sales_rep)),
+c AS (SELECT region, tenure_quarter, COUNT(*) AS reps, CAST(SUM(won) AS DOUBLE) / SUM(n) AS rate
+      FROM t GROUP BY region, tenure_quarter),
+r AS (SELECT t.*, CAST(SUM(n) OVER w AS BIGINT) AS n_to_date, CAST(SUM(won) OVER w AS BIGINT) AS won_to_date
+      FROM t WINDOW w AS (PARTITION BY region, sales_rep ORDER BY q_idx))
+SELECT r.region, sales_rep, quarter, r.tenure_quarter, n AS opportunities, won AS wins,
        CAST(won AS DOUBLE) / n AS win_rate, revenue,
        n_to_date AS opportunities_to_date, won_to_date AS wins_to_date,
        CAST(won_to_date AS DOUBLE) / n_to_date AS win_rate_to_date,
-       reps AS region_reps_at_tenure, CAST(c_won AS DOUBLE) / c_n AS region_win_rate_at_tenure,
-       CAST(won AS DOUBLE) / n - CAST(c_won AS DOUBLE) / c_n AS win_rate_vs_region
-FROM r
-UNION ALL
-SELECT region, sales_rep, quarter, NULL, n, won, CAST(won AS DOUBLE) / n, revenue,
-       NULL, NULL, NULL, NULL, NULL, NULL
-FROM t WHERE tenure_quarter IS NULL"""
+       reps AS region_reps_at_tenure, rate AS region_win_rate_at_tenure,
+       CAST(won AS DOUBLE) / n - rate AS win_rate_vs_region
+FROM r JOIN c ON r.region IS NOT DISTINCT FROM c.region AND r.tenure_quarter = c.tenure_quarter"""

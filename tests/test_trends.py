@@ -158,30 +158,27 @@ def test_pacing_accuracy(spark):
 
 
 def test_rep_ramp_curve(spark):
-    # Made-up rows: rep A starts in Q1 with a gap in Q3, rep N joins the South in Q2.
-    rows = [opportunity_row(*d) for d in DEALS]
-    rows += [
-        opportunity_row("a2", "South", "A", "Flooring", "Small", 10, 0.10, "Won",
-                        day=dt.date(2024, 5, 1), quarter="2024-Q2"),
-        opportunity_row("a3", "South", "A", "Flooring", "Small", 5, 0.0, "Won",
-                        day=dt.date(2024, 5, 2), quarter=" 2024-Q2"),
-        opportunity_row("a4", "South", "A", "Flooring", "Small", 5, 0.0, "Lost",
-                        day=dt.date(2024, 11, 2), quarter="2024-Q4"),
-        opportunity_row("a5", "South", "A", "Flooring", "Small", 5, 0.0, "Lost",
-                        day=dt.date(2024, 12, 2), quarter=None),
-        opportunity_row("n1", "South", "N", "Roofing", "Small", 5, 0.0, "Lost",
-                        day=dt.date(2024, 4, 9), quarter="2024-Q2"),
+    # Made-up rows: A, B and C are there from the first quarter; N starts in Q2 with a gap
+    # in Q3; M starts in the North in Q2 and sells in the South from Q4. Quarter labels are all Q1.
+    def deal(order_id, region, rep, quantity, discount, status, day):
+        return opportunity_row(order_id, region, rep, "Flooring", "Small", quantity, discount, status, day=day)
+
+    rows = [opportunity_row(*d) for d in DEALS] + [
+        deal("a2", "South", "A", 10, 0.10, "Won", dt.date(2024, 5, 1)),
+        deal("n1", "South", "N", 5, 0.0, "Lost", dt.date(2024, 4, 9)),
+        deal("n2", "South", "N", 10, 0.10, "Won", dt.date(2024, 5, 9)),
+        deal("n3", "South", "N", 5, 0.0, "Won", dt.date(2024, 11, 2)),
+        deal("m1", "North", "M", 5, 0.0, "Won", dt.date(2024, 6, 1)),
+        deal("m2", "South", "M", 5, 0.0, "Lost", dt.date(2024, 12, 2)),
+        deal("x1", "South", None, 5, 0.0, "Won", dt.date(2024, 5, 2)),
+        deal("x2", "South", "X", 5, 0.0, "Won", None),
     ]
     sales = clean_sales(spark.createDataFrame(rows, RAW_OPPORTUNITY_SCHEMA))
     got = rows_by(trends.rep_ramp_curve(sales), "sales_rep", "quarter")
-    a1, a2, a4, a_none = (got[("A", q)] for q in ("2024-Q1", "2024-Q2", "2024-Q4", None))
-    assert [a1.tenure_quarter, a2.tenure_quarter, a4.tenure_quarter] == [0, 1, 3]
-    assert got[("N", "2024-Q2")].tenure_quarter == 0
-    assert (a1.region_reps_at_tenure, a1.region_win_rate_at_tenure) == (3, pytest.approx(2 / 5))
-    assert a1.win_rate_vs_region == pytest.approx(1 / 3 - 2 / 5)
-    assert (a2.opportunities_to_date, a2.wins_to_date, a2.revenue) == (5, 3, 1400.0)
-    assert (a2.region_reps_at_tenure, a2.region_win_rate_at_tenure) == (1, 1.0)
-    assert (a4.opportunities_to_date, a4.win_rate_to_date) == (6, 0.5)
-    assert a_none.tenure_quarter is None and a_none.wins_to_date is None
-    assert a_none.region_win_rate_at_tenure is None and a_none.opportunities == 1
-    assert got[("C", "2024-Q1")].region_reps_at_tenure == 1
+    assert set(got) == {("N", "2024-Q2"), ("N", "2024-Q4"), ("M", "2024-Q2"), ("M", "2024-Q4")}
+    n2, n4, m4 = got[("N", "2024-Q2")], got[("N", "2024-Q4")], got[("M", "2024-Q4")]
+    assert (n2.tenure_quarter, n4.tenure_quarter, m4.tenure_quarter) == (0, 2, 2)
+    assert (n2.opportunities, n2.wins, n2.revenue, n2.region_reps_at_tenure) == (2, 1, 900.0, 1)
+    assert (n4.opportunities_to_date, n4.wins_to_date, n4.region_reps_at_tenure) == (3, 2, 2)
+    assert (n4.region_win_rate_at_tenure, n4.win_rate_vs_region) == (0.5, 0.5)
+    assert (m4.region, m4.opportunities_to_date, m4.win_rate_to_date) == ("South", 1, 0.0)
