@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, functions as F
 
 from quotalens.llm.storage import store
 
 
+def spanning(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Of a task's own links, those that join nodes which the ones before left apart."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in links:
+        one, two = root(a), root(b)
+        if one != two:
+            parent[two] = one
+            yield a, b
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; the component is named by its smallest node.
 

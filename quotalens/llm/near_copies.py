@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quotalens.llm.components import connected
+from quotalens.llm.components import connected, spanning
 from quotalens.llm.storage import hinted, store
 from quotalens.llm.text import mix, slices, words
 
@@ -139,7 +139,8 @@ def _extended(keys: np.ndarray, rank: np.ndarray, more: np.ndarray) -> tuple[np.
 
 
 def _compare(trees: DataFrame, docs: DataFrame, size: int, percent: int, order) -> DataFrame:
-    """Similar pairs (a, b) among documents that meet in a tree.
+    """Similar pairs (a, b) among documents that meet in a tree: as many as connect what is similar
+    there, fewer than the tree has documents.
 
     trees: hub and tree name a tree; stored says whether it holds the document, asked whether
     the document is compared with those it holds.
@@ -150,16 +151,15 @@ def _compare(trees: DataFrame, docs: DataFrame, size: int, percent: int, order)
         rows = ((*row, keys) for batch in batches for part in slices(batch) for *row, keys in zip(
             *(part.column(c).to_pylist() for c in ("hub", "tree", "doc_id", "stored", "asked")), ordered_sets(part.column("text"), size, *order.value)))
         for _, group in groupby(rows, key=lambda r: r[:2]):
-            tree, questions, links = PrefixTree(np.zeros(0, np.int64)), [], set()
+            tree, questions = PrefixTree(np.zeros(0, np.int64)), []
             for _, _, doc_id, stored, asked, keys in group:
                 if stored:
                     tree.insert(keys, doc_id)
                 if asked:
                     questions.append((doc_id, keys))
-            for doc_id, keys in questions:
-                links.update((doc_id, other) for other in tree.similar(keys, percent) if other != doc_id)
+            links = list(spanning((doc_id, other) for doc_id, keys in questions for other in tree.similar(keys, percent)))
             if links:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*sorted(links))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
     # The texts travel, not their sets: those are several times larger and don't compress.
     together = (docs.join(hinted(trees), "doc_id").select("hub", "tree", "doc_id", "stored", "asked", "text")
