@@ -22,6 +22,8 @@ BUCKET_BITS = 20
 PER_CLASS = 10_000
 #: n-grams that the model weighs: those whose ratio is the most certain.
 FEATURES = 1 << 14
+#: Bytes of text whose n-grams a task holds at once; they take about a hundred times as much memory.
+GRAM_SLICE = 1 << 19
 
 
 def present_grams(texts: list[str], keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ def _class_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=GRAM_SLICE):
                 row, bucket = present_grams(part.column("text").to_pylist())
                 label = part.column("label").to_numpy()[row]
                 for k in (0, 1):
@@ -118,7 +120,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=GRAM_SLICE):
                 row, bucket = present_grams(part.column("text").to_pylist(), ratios != 0)
                 ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32))), part.column("label"),
@@ -146,7 +148,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(*shared.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=GRAM_SLICE):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own.score(texts))], names=["doc_id", "score"])
 
@@ -162,7 +164,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(*shared.value)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=GRAM_SLICE):
                 yield part.filter(pa.array(own.score([t or "" for t in part.column("text").to_pylist()]) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
