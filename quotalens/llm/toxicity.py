@@ -129,9 +129,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     rows = sample.mapInArrow(features, "buckets array<int>, label int, weight double").toArrow()
     lists = pa.concat_arrays(rows["buckets"].chunks)
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    bucket = lists.flatten().to_numpy().astype(np.int64)
-    names, column = np.unique(bucket, return_inverse=True)
-    w, b = logistic_regression(row, column, ratios[bucket], rows["label"].to_numpy(), rows["weight"].to_numpy(), len(names))
+    bucket = lists.flatten().to_numpy()
+    names = np.flatnonzero(ratios)
+    column = np.zeros(len(ratios), np.int64)
+    column[names] = np.arange(len(names))
+    w, b = logistic_regression(row, column[bucket], ratios[bucket], rows["label"].to_numpy(), rows["weight"].to_numpy(), len(names))
     weights[names] = w * ratios[names]
     return ToxicityModel(weights, b)
 
