@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, sketches, summaries, timeliness, trends
+from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, shortfall, sketches, stages, summaries, timeliness, trends
 from quotalens.operators.cleaning import clean_sales, clean_sales_with_arrival, register_clean_sales
-from quotalens.sources.tables import read_opportunities, read_targets
+from quotalens.plans.upsert import latest_versions
+from quotalens.sources.tables import read_opportunities, read_stages, read_targets
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +239,15 @@ def rep_discount_dispersion(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CON
 
 def pacing_accuracy(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return trends.pacing_accuracy(_clean(spark, data_dir), read_targets(spark, data_dir), cfg)
+
+
+def shortfall_drivers(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return shortfall.shortfall_drivers(_clean(spark, data_dir), cfg)
+
+
+def weekly_stage_review(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return stages.weekly_stage_review(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)
+
+
+def competitive_loss_review(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return stages.competitive_loss_review(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)

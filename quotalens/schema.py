@@ -84,6 +84,15 @@ TARGET_SCHEMA = StructType([
 # Only the first five target columns are the target record.
 TARGET_COLUMNS: tuple[str, ...] = ("region", "quarter", "quarterly_target", "actual_revenue", "attainment")
 
+STAGE_SCHEMA = StructType([
+    StructField("entry_id", LongType()),
+    StructField("order_id", StringType()),
+    StructField("stage", StringType()),
+    StructField("entered_at", TimestampNTZType()),
+    StructField("competitor", StringType()),
+    StructField("loss_reason", StringType()),
+])
+
 WORKBOOK_FILE_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("modified_at", TimestampNTZType()),

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("opportunity_rows", "quarter_targets", "workbook_files")
+TABLES = ("opportunity_rows", "opportunity_stages", "quarter_targets", "workbook_files")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
