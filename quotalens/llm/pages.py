@@ -1,10 +1,11 @@
-"""Extract the main text of web pages by comparing each with its nearest neighbour.
-
-A page becomes a sequence of text blocks. Pages of one host are sorted by URL path and each is
-compared with the ones before and after it: blocks that two pages have in the same order (their
-longest common subsequence) belong to the site's template and are deleted. Blocks inside a page's article are
-its own even if another page repeats them; what markup names as menus, notices, adverts, forms
-or comments never becomes a block.
+"""Extract the main text of web pages by comparing each with its nearest neighbours.
+
+A page becomes a sequence of text blocks. Pages are sorted by host and URL, and each is compared
+with the ones before and after it on its host: blocks that two pages have in the same order (their
+longest common subsequence) belong to the site's template and are deleted. Blocks inside a page's
+article are protected: they go only if the pages on both sides repeat them, and a page that has
+most of the same article is a copy, which says nothing about the template. What markup names as
+menus, notices, adverts, forms or comments never becomes a block.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -36,6 +37,8 @@ TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Pages that are sorted as one group; hosts with more are cut by the beginning of the path.
 GROUP = 2000
+#: Bits of the table from which a common subsequence is read; longer pages are halved first.
+TABLE_BITS = 1 << 26
 
 
 def blocks(source: str) -> list[tuple[str, bool]]:
@@ -88,16 +91,65 @@ def blocks(source: str) -> list[tuple[str, bool]]:
     return found
 
 
+def _rows(a: list[str], b: list[str]) -> Iterator[int]:
+    """For each beginning of b, a number whose zeros among the lowest i bits count the lines that
+    a[:i] has in common with it."""
+    places: dict[str, int] = {}
+    for i, line in enumerate(a):
+        places[line] = places.get(line, 0) | 1 << i
+    every = row = (1 << len(a)) - 1
+    for line in b:
+        hit = row & places.get(line, 0)
+        row = ((row + hit) | (row - hit)) & every
+        yield row
+
+
+def _zeros(row: int, n: int) -> list[int]:
+    """How many of the lowest i bits are zero, for i from 0 to n."""
+    return list(accumulate((bit == "0" for bit in reversed(f"{row:0{n}b}")), initial=0)) if n else [0]
+
+
+def common_places(a: list[str], b: list[str]) -> set[int]:
+    """Places in a of a longest common subsequence of a and b."""
+    in_a, in_b = set(a), set(b)
+    at, b = [i for i, line in enumerate(a) if line in in_b], [line for line in b if line in in_a]
+    a = [a[i] for i in at]
+    if not a:
+        return set()
+    if len(a) * len(b) > TABLE_BITS and len(b) > 1:
+        half = len(b) // 2
+        *_, head = _rows(a, b[:half])
+        *_, tail = _rows(a[::-1], b[half:][::-1])
+        sums = [x + y for x, y in zip(_zeros(head, len(a)), reversed(_zeros(tail, len(a))))]
+        cut = sums.index(max(sums))
+        found = common_places(a[:cut], b[:half]) | {cut + i for i in common_places(a[cut:], b[half:])}
+        return {at[i] for i in found}
+    rows, found = [(1 << len(a)) - 1, *_rows(a, b)], set()
+    i, j = len(a) - 1, len(b)
+    while i >= 0 and j > 0:
+        if rows[j] >> i & 1:
+            i -= 1
+        else:
+            j -= 1
+            if rows[j] >> i & 1:
+                found.add(at[i])
+                i -= 1
+    return found
+
+
 def own_text(page: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
-    """The page's text without what it shares with its neighbours. If it has an article, only that."""
-    if any(inside for _, inside in page):
-        return "\n".join(line for line, inside in page if inside)
-    lines, template = [line for line, _ in page], set()
+    """The page's text without the template it shares with its neighbours."""
+    lines = [line for line, _ in page]
+    article = {k for k, (_, inside) in enumerate(page) if inside}
+    size = lambda places: sum(len(lines[k]) for k in places)
+    template, repeated = set(), []
     for neighbour in neighbours:
-        other = [line for line, _ in neighbour]
-        shared = {a + k for a, _, n in SequenceMatcher(None, lines, other, autojunk=False).get_matching_blocks() for k in range(n)}
+        shared = common_places(lines, [line for line, _ in neighbour])
         if len(shared) < len(lines):        # else it is the same page under another URL
-            template |= shared
+            template |= shared - article
+        repeated.append(shared & article if 2 * size(shared & article) < size(article) else set())
+    if len(repeated) > 1:
+        template |= set.intersection(*repeated)
     return "\n".join(line for k, line in enumerate(lines) if k not in template)
 
 
