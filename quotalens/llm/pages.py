@@ -18,7 +18,6 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quotalens.llm.storage import store
 from quotalens.llm.text import slices
 
 #: Elements whose content is never main text.
@@ -35,8 +34,6 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
                    re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Pages that are sorted as one group; hosts with more are cut by the beginning of the path.
-GROUP = 2000
 #: Bits of the table from which a common subsequence is read; longer pages are halved first.
 TABLE_BITS = 1 << 26
 
@@ -153,42 +150,63 @@ def own_text(page: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool
     return "\n".join(line for k, line in enumerate(lines) if k not in template)
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+def neighbouring_pages(pages: DataFrame, parts: int) -> DataFrame:
+    """Sort pages by host, path, rest of the URL and page_id: (part, guest, host, key, page_id, url, html).
+
+    Pages go to ranges of that order, however many of them a host has. The first and the last page of
+    a range are also sent, as guests, to the range before and after it, so every page has its
+    neighbours in its own range.
+    """
+    piece = lambda k: F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)(.*)", k)
+    keyed = (pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
+             .withColumn("host", F.lower(piece(1)))
+             .withColumn("key", F.concat_ws("\0", "host", piece(2), piece(3), F.lpad(F.coalesce(F.col("page_id").cast("string"), F.lit("")), 20, " "))))
+    # One row for each range.
+    ranges = (keyed.select("key").repartitionByRange(parts, "key").select("key", F.spark_partition_id().alias("part"))
+              .groupBy("part").agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("first").collect())
+    first, last = (F.array(*[F.lit(r[c]) for r in ranges]).cast("array<string>") for c in ("first", "last"))
+    part = F.col("part")
+    place = lambda to, guest: F.struct(to.alias("part"), F.lit(guest).alias("guest"))
+    places = F.array(place(part, False), F.when((F.get(first, part - 1) == F.col("key")) & (part > 1), place(part - 1, True)),
+                     F.when((F.get(last, part - 1) == F.col("key")) & (part < len(ranges)), place(part + 1, True)))
+    return (keyed.withColumn("part", F.size(F.filter(first, lambda low: low <= F.col("key"))))
+            .select("host", "key", "page_id", "url", "html", F.explode(F.array_compact(places)).alias("at"))
+            .select("at.part", "at.guest", "host", "key", "page_id", "url", "html")
+            .repartition("part").sortWithinPartitions("part", "key"))
+
+
+def extract_pages(pages: DataFrame, parts: int | None = None) -> DataFrame:
     """The main text of every page: (page_id, url, text).
 
     pages: page_id, url and html; other columns are ignored. Character references are decoded,
     white space inside a block becomes one blank, and blocks are joined by a line feed. Null and empty
     pages have an empty text. Pages without a URL form a host of their own; repeated rows each
-    get a row. A page alone in its group keeps all its blocks.
+    get a row. A page alone on its host keeps all its blocks, and the first and the last page of a
+    host, with a neighbour on one side only, keep their whole article.
     """
-    place = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
-    keyed = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), F.lower(place).alias("host"), path.alias("path"))
-    # There are at most 1 / GROUP as many such hosts as pages.
-    large = store(keyed.groupBy("host").count().where(F.col("count") > GROUP).select("host", F.lit(True).alias("large")), "large-hosts")
-    near = F.when(F.col("large"), F.regexp_replace("path", "..?$", "")).otherwise(F.lit(""))
-    sorted_pages = (keyed.join(large, "host", "left").withColumn("near", near).drop("large")
-                    .repartition("host", "near").sortWithinPartitions("host", "near", "path", "page_id"))
+    parts = parts or 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
         group, before, waiting = None, [], None     # a page waits for the one after it
 
-        def row(page: tuple, neighbours: list) -> dict:
-            return {"page_id": page[0], "url": page[1], "text": own_text(page[2], neighbours)}
+        def rows(page: tuple, neighbours: list) -> list[dict]:
+            page_id, url, found, guest = page
+            return [] if guest else [{"page_id": page_id, "url": url, "text": own_text(found, neighbours)}]
 
         for batch in batches:
-            for part in slices(batch, "html"):
+            for some in slices(batch, "html"):
                 out = []
-                for page_id, url, source, *here in zip(*(part.column(c).to_pylist() for c in ("page_id", "url", "html", "host", "near"))):
-                    page = (page_id, url, blocks(source or ""))
+                for page_id, url, source, guest, *here in zip(*(some.column(c).to_pylist() for c in ("page_id", "url", "html", "guest", "part", "host"))):
+                    page = (page_id, url, blocks(source or ""), guest)
                     if waiting:
-                        out.append(row(waiting, before + ([page[2]] if here == group else [])))
+                        out += rows(waiting, before + ([page[2]] if here == group else []))
                     before = [waiting[2]] if waiting and here == group else []
                     group, waiting = here, page
                 if out:
                     yield pa.RecordBatch.from_pylist(out, schema=schema)
         if waiting:
-            yield pa.RecordBatch.from_pylist([row(waiting, before)], schema=schema)
+            yield pa.RecordBatch.from_pylist(rows(waiting, before), schema=schema)
 
-    return sorted_pages.select("page_id", "url", "html", "host", "near").mapInArrow(compare, "page_id long, url string, text string")
+    return (neighbouring_pages(pages, parts).select("page_id", "url", "html", "guest", "part", "host")
+            .mapInArrow(compare, "page_id long, url string, text string"))
