@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SAMPLES = 16
+#: The standard error of a likeness s is sqrt(s * (1 - s) / SAMPLES): at most 0.044.
+SAMPLES = 128
 #: 21 bits of a hash make one uniform value.
 BITS = 21
 SPACES = r"[\x20\x09-\x0D]+"
@@ -33,7 +34,8 @@ def sample_draws(word: Column, sample: Column) -> tuple[Column, Column, Column]:
 
 def log_rank(weight: Column, log_c: Column, r: Column, b: Column) -> Column:
     """ln(c / (y * exp(r))) with the quantised weight y; null for a weight of 0."""
-    return F.when(weight > 0, log_c - r * (F.floor(F.ln(weight) / r + b) - b + 1))
+    # ln(0) is null. Without a condition around them, the draws are computed once for all weights of a word.
+    return log_c - r * (F.floor(F.ln(weight) / r + b) - b + 1)
 
 
 def adjacent_documents(docs: DataFrame, parts: int) -> DataFrame:
