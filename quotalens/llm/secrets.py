@@ -29,17 +29,24 @@ class CharacterClass:
     min_bits: float     # bits per character within a window
 
 
-#: A window of 20 random characters of base 64 has about 4.1 bits each, of base 16 about 3.4;
-#: words of a natural language stay near 3.3 even when they are as long.
+#: A window of 20 random characters of base 64 has about 4.1 bits each, of letters 4.0, of base 32
+#: 3.8, of base 16 3.4; words of a natural language stay near 3.3 even when they are as long. Words
+#: written together can reach 3.9, so letters alone must also have two capitals in a row, which
+#: names of joined words seldom have. Letters of one case can't be told from such words.
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdef", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9+/_=-])", 3.0),
     CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
-                   r"(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}+", 3.8),
+                   r"(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+", 3.8),
+    CharacterClass("random_capitals", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+                   r"(?<![A-Za-z0-9+/-])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}+(?![A-Za-z0-9+/_-])", 3.5),
+    CharacterClass("random_letters", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+                   r"(?<![\p{L}\p{N}+/-])(?=[A-Z]*[a-z])(?=[A-Za-z]*[A-Z]{2})[A-Za-z]{20,}+(?![\p{L}\p{N}+/_-])", 3.8),
 )
 WINDOW = 20
-#: Strings that look random but are public: documentation keys, UUIDs, runs of the alphabet.
-ALLOWED = (r"(?i)example|sample|placeholder|0123456789|abcdefghij|"
-           r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+#: Strings that look random but are public: documentation keys and runs of the alphabet, if their
+#: high-entropy part says so, and whole candidates that are UUIDs.
+ALLOWED = r"(?i)example|sample|placeholder|0123456789|abcdefghij"
+UUID = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
@@ -105,10 +112,11 @@ def _known_spans(found: Column, rank: int, kind: str) -> Column:
 
 def _random_spans(text: Column, rank: int, kind: CharacterClass) -> Column:
     """The high-entropy part of every candidate that isn't on the allow-list."""
-    suspects = F.filter(_matches(text, kind.candidate), lambda m: ~F.regexp_like(m["found"], F.lit(ALLOWED)))
+    suspects = F.filter(_matches(text, kind.candidate), lambda m: ~F.regexp_like(m["found"], F.lit(UUID)))
     fold = F.lower if kind.alphabet == kind.alphabet.lower() else lambda c: c
-    ranges = F.transform(suspects, lambda m: F.struct(m["start"].alias("start"), _hot_range(fold(m["found"]), kind).alias("hot")))
-    return F.transform(F.filter(ranges, lambda r: r["hot"]["first"].isNotNull()),
+    ranges = F.transform(suspects, lambda m: F.struct(m["start"].alias("start"), m["found"].alias("found"), _hot_range(fold(m["found"]), kind).alias("hot")))
+    part = lambda r: F.substr(r["found"], r["hot"]["first"] + 1, r["hot"]["last"] - r["hot"]["first"])
+    return F.transform(F.filter(ranges, lambda r: r["hot"]["first"].isNotNull() & ~F.regexp_like(part(r), F.lit(ALLOWED))),
                        lambda r: _span(r["start"] + r["hot"]["first"], r["start"] + r["hot"]["last"], rank, kind.name))
 
 
