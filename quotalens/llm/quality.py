@@ -57,15 +57,16 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     before[at == 0] = 0
     x = np.bincount(passage * CLASSES ** 2 + before * CLASSES + kind, minlength=first[-1] * CLASSES ** 2).reshape(first[-1], -1).astype(np.float32)
     n = np.maximum(x.sum(axis=1, keepdims=True), 1)
-    # Eight characters that stood in the text before; every fourth place is looked at.
+    # Eight characters that stood in the text before, at any distance.
     h = np.zeros(len(codes), np.int64)
     for k in range(8):
         h[: len(h) - k] = h[: len(h) - k] * 1000003 + codes[k:]
     key = (row << 40) | (h & ((1 << 40) - 1))
-    seen = np.ones(len(codes), bool)
-    seen[np.unique(key[::4], return_index=True)[1] * 4] = False
-    seen[np.arange(len(codes)) % 4 != 0] = False
-    repeated = np.bincount(passage, seen, first[-1])[:, None] * 4 / n
+    whole = np.flatnonzero(at + 8 <= sizes[row])        # places whose eight characters lie in their own text
+    seen = np.zeros(len(codes), bool)
+    seen[whole] = True
+    seen[whole[np.unique(key[whole], return_index=True)[1]]] = False
+    repeated = np.bincount(passage, seen, first[-1])[:, None] / n
     share = np.repeat(np.add.reduceat(repeated[:, 0], first[:-1]) / counts, counts)[:, None]
     size = np.repeat(np.log1p(sizes) / 10, counts)[:, None]
     return np.concatenate((np.sqrt(x / n), repeated, share, size), 1).astype(np.float32), first
