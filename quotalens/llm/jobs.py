@@ -10,9 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quotalens.llm import (decontamination, fingerprints, language_model, mixing, near_copies, pages, quality, secrets,
-                           token_tables, toxicity)
-from quotalens.llm.storage import fresh_path
+from quotalens.llm import (decontamination, fingerprints, language_model, line_dedup, mixing, near_copies, pages, quality, secrets,
+                           token_tables, tokenizer_alignment, toxicity)
+from quotalens.llm.storage import fresh_path, store
 from quotalens.sources.tables import table_path
 
 
@@ -25,6 +25,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_file() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write the token table of the documents and read its digest back."""
     path = fresh_path(spark, "tokens")
@@ -83,3 +88,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with changed numbers, names or units."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between two vocabularies, and how usual its links are in the corpus."""
+    index = tokenizer_alignment.link_index(_table(spark, data_dir, "documents"), tokenizer_file(), piece_model_file())
+    return tokenizer_alignment.document_links(index, store(tokenizer_alignment.pair_counts(index), "token-pairs"))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten documents or more have."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_lines(docs, line_dedup.line_bitmaps(docs, min_docs=10, keep_first=False))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

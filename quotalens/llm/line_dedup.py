@@ -94,10 +94,11 @@ def kept_text(text: Column, gaps: Column) -> Column:
 
 
 def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with the text that their bitmaps leave (null texts become empty), and
-    n_dropped, the number of lines each has lost. Other columns, n_dropped apart, and repeated rows stay."""
+    """The documents with the text that their bitmaps leave (null texts become empty), n_lines, the lines each
+    had, and n_dropped, those it has lost. All columns but these and repeated rows stay."""
     own = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), _version(F.col("text")).alias("own_version"))
     joined = own.join(bitmaps, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_version") == F.col("version")), "left")
-    columns = [kept_text(F.col("doc.text"), F.col("gaps")).alias("text") if c == "text" else F.col("doc")[c].alias(c)
-               for c in docs.columns if c != "n_dropped"]
-    return joined.select(*columns, F.coalesce(F.size("gaps"), F.lit(0)).cast("long").alias("n_dropped"))
+    text = F.col("doc")["text"]
+    columns = [kept_text(text, F.col("gaps")).alias("text") if c == "text" else F.col("doc")[c].alias(c)
+               for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*columns, F.size(text_lines(text)).cast("long").alias("n_lines"), F.coalesce(F.size("gaps"), F.lit(0)).cast("long").alias("n_dropped"))
