@@ -4,6 +4,8 @@ Every distinct beginning of a conversation is a node. The tree is peeled from it
 conversations that end at a level join the nodes that survive from below, rows with an equal
 path become one node, and each node loses its last turn to stand for its parent. Each level is one
 aggregation with partial sums, so a beginning that a third of all conversations share costs no more than others.
+Most conversations end in many turns that they share with no other; those are peeled in one step, so that the
+number of levels follows from the longest shared beginning and not from the longest conversation.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quotalens.llm.storage import fresh_path, store
 
@@ -23,6 +25,9 @@ PATH = "array<struct<turn_key:bigint,words:int>>"
 CHUNK_SCHEMA = f"key_1 long, key_2 long, conv_id long, path {PATH}, n long, ids string"
 ENDS_SCHEMA = f"path {PATH}, conv_id long, n_convs long, ends_sha256 string"
 
+# The digest of no ids.
+NO_IDS = hashlib.sha256(b"").hexdigest()
+
 
 def conversation_paths(turns: DataFrame) -> DataFrame:
     """(conv_id, path): for each turn, in order, a hash of role and text and the text's number of words.
@@ -95,6 +100,28 @@ def _ended(paths: DataFrame) -> DataFrame:
     return pieces.repartition("key_1", "key_2").sortWithinPartitions(*order).mapInArrow(_digests, ENDS_SCHEMA)
 
 
+def _with_cuts(ended: DataFrame) -> DataFrame:
+    """Add `cut`, a depth from which on a path is the only one on its nodes: the first power of two of
+    which that is true, or the path's length."""
+    powers = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda depth: depth <= F.size("path"))
+    beginnings = ended.select("conv_id", "path", F.explode(powers).alias("cut")).select("conv_id", "cut", F.xxhash64(F.slice("path", 1, F.col("cut"))).alias("key"))
+    alone = (beginnings.groupBy("cut", "key").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"))
+             .where(F.col("n") == 1).groupBy("conv_id").agg(F.min("cut").alias("cut")))
+    return ended.join(alone, "conv_id", "left").withColumn("cut", F.coalesce("cut", F.size("path")))
+
+
+def _tail_nodes(ended: DataFrame) -> DataFrame:
+    """The nodes below each path's cut; each has one child, the next, and the last one none."""
+    turns = ended.where(F.size("path") > F.col("cut")).select(
+        "conv_id", "n_convs", "ends_sha256", "cut", F.size("path").alias("length"), F.posexplode("path").alias("at", "turn")).where(F.col("at") >= F.col("cut"))
+    on = Window.partitionBy("conv_id").orderBy(F.desc("at"))
+    last = F.col("at") + 1 == F.col("length")
+    return turns.select("conv_id", (F.col("at") + 1).cast("long").alias("depth"), F.col("conv_id").alias("parent_conv_id"), "n_convs",
+                        F.when(last, 0).otherwise(1).cast("long").alias("n_children"), F.lit(1).cast("long").alias("n_leaves"),
+                        F.sum((F.col("n_convs") - 1) * F.col("turn.words")).over(on).alias("saved_tokens"),
+                        F.when(last, F.col("ends_sha256")).otherwise(F.lit(NO_IDS)).alias("ends_sha256"))
+
+
 def conversation_trie(paths: DataFrame) -> DataFrame:
     """One row for each distinct beginning of a conversation, the empty one included.
 
@@ -106,28 +133,32 @@ def conversation_trie(paths: DataFrame) -> DataFrame:
     the conversations that end there. No conversations give no nodes.
     """
     spark = paths.sparkSession
-    ended = store(_ended(paths), "ended-conversations").withColumn("depth", F.size("path"))
-    deepest = ended.agg(F.max("depth")).first()[0]
+    ended = store(_with_cuts(store(_ended(paths), "ended-conversations")), "cut-conversations")
+    deepest = ended.agg(F.max("cut")).first()[0]
     if deepest is None:
         return spark.createDataFrame([], "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
                                          "saved_tokens long, ends_sha256 string")
     folder = fresh_path(spark, "conversation-trie")
-    nothing = hashlib.sha256(b"").hexdigest()
+    tail = F.slice("path", F.col("cut") + 1, F.greatest(F.size("path") - F.col("cut"), F.lit(0)))
+    tail_words = F.aggregate(tail, F.lit(0).cast("long"), lambda total, turn: total + turn["words"])
+    goes_on = F.size("path") > F.col("cut")
     below = None
     for depth in range(deepest, -1, -1):
-        rows = ended.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", F.lit(0).alias("child"), F.lit(0).alias("n_leaves"), F.lit(0).alias("saved_tokens"), "ends_sha256")
+        rows = ended.where(F.col("cut") == depth).select(
+            F.slice("path", 1, depth).alias("path"), "conv_id", "n_convs", goes_on.cast("int").alias("child"), goes_on.cast("int").alias("n_leaves"),
+            ((F.col("n_convs") - 1) * tail_words).alias("saved_tokens"), F.when(~goes_on, F.col("ends_sha256")).alias("ends_sha256"))
         if below is not None:
             rows = rows.unionAll(below.select(F.slice("path", 1, depth), "conv_id", "n_convs", F.lit(1), "n_leaves", "saved_tokens", F.lit(None)))
         words = F.coalesce(F.try_element_at("path", F.lit(-1))["words"], F.lit(0))
         level = (rows.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("child").alias("n_children"),
                                           F.sum("n_leaves").alias("leaves"), F.sum("saved_tokens").alias("saved"), F.max("ends_sha256").alias("ends_sha256"))
                  .select("path", "conv_id", "n_convs", "n_children", F.greatest("leaves", F.lit(1)).alias("n_leaves"),
-                         (F.col("saved") + (F.col("n_convs") - 1) * words).alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(nothing)).alias("ends_sha256")))
+                         (F.col("saved") + (F.col("n_convs") - 1) * words).alias("saved_tokens"), F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256")))
         level.write.parquet(f"{folder}/depth={depth}")
         below = spark.read.schema(level.schema).parquet(f"{folder}/depth={depth}")
     nodes = spark.read.parquet(folder).withColumn("depth", F.col("depth").cast("long"))
     parents = nodes.where(F.col("n_children") > 0).select(F.col("path").alias("parent_path"), F.col("conv_id").alias("parent_conv_id"))
     above = F.when(F.col("depth") > 0, F.slice("path", 1, F.greatest(F.col("depth") - 1, F.lit(0)).cast("int")))
     return (nodes.withColumn("above", above).join(parents, F.col("above") == F.col("parent_path"), "left")
-            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"))
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+            .unionAll(_tail_nodes(ended)))

@@ -151,6 +151,8 @@ def test_conversation_tree(spark):
     turns = [("user", "hi there"), ("assistant", "hello\tyou  two"), ("user", ""), ("", "bye")]
     conversations = {c: rng.choices(turns, k=rng.randint(1, 5)) for c in range(1, 400)}
     conversations |= {c: turns[:2] for c in range(1000, 1300)}        # a large group of copies
+    conversations |= {c: rng.choices(turns, k=40) for c in (2000, 2001)}
+    conversations |= {c: conversations[2000][:7] + turns * 9 for c in (2002, 2003)}        # a shared tail, and copies of it
     rows = [(c, k - 1 if k else None, role or None, text or None, "x") for c, own in conversations.items() for k, (role, text) in enumerate(own)]
     rng.shuffle(rows)
     table = spark.createDataFrame(rows + [(None, 1, "user", "no conversation", "x")], "conv_id long, turn long, role string, text string, path string")
