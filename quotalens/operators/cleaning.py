@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.functions.columns import discount_band, is_focus, typed_sales_columns
+from quotalens.functions.columns import discount_band, typed_sales_columns
 
 
 # Reference SQL (DuckDB) for the cleaned table; other reference queries build on it.
@@ -72,18 +72,5 @@ def register_clean_sales(raw: DataFrame, name: str = "clean_sales") -> DataFrame
     return clean
 
 
-def tag_cohort(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Label each row with the focus region's name or 'Benchmark' (NULL region included)."""
-    return sales.withColumn(
-        "cohort",
-        F.when(is_focus(cfg.focus_region), F.lit(cfg.focus_region)).otherwise(F.lit("Benchmark")),
-    )
-
-
 def add_discount_band(sales: DataFrame, cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
     return sales.withColumn("discount_band", discount_band(F.col("discount_pct"), cfg))
-
-
-def slice_period(df: DataFrame, period: str) -> DataFrame:
-    """Rows of one quarter label; 'All' keeps everything."""
-    return df if period == "All" else df.where(F.col("quarter") == F.lit(period))

@@ -15,8 +15,8 @@ from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
 from quotalens.functions.columns import is_focus, trim_spaces, typed_sales_columns
 from quotalens.operators import benchmarks, periods, quality, scorecards, segments, summaries
 from quotalens.operators.cleaning import add_discount_band, clean_sales
-from quotalens.plans import storage
-from quotalens.schema import CLEAN_SALES_SCHEMA, SALES_COLUMNS, TARGET_COLUMNS
+from quotalens.plans import clean_table, storage
+from quotalens.schema import SALES_COLUMNS, TARGET_COLUMNS
 from quotalens.sources.csv_files import read_csv, read_sales_csv
 from quotalens.sources.tables import read_opportunities, read_targets
 
@@ -104,12 +104,12 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     quality.repeated_ids(raw).write.parquet(f"{run}/_repeated_ids")
     tagged = quality.tag_failed_rules(raw, cfg, spark.read.parquet(f"{run}/_repeated_ids"))
     passes = F.size("failed_rules") == 0
-    (tagged.select(*[F.when(passes, c).alias(name) for name, c in zip(SALES_COLUMNS, typed_sales_columns())],
-                   F.when(~passes, F.struct(*raw.columns)).alias("rejected"), "failed_rules",
-                   F.when(passes, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
-     .write.partitionBy("outcome").parquet(f"{run}/split"))
+    split = tagged.select(*[F.when(passes, c).alias(name) for name, c in zip(SALES_COLUMNS, typed_sales_columns())],
+                          F.when(~passes, F.struct(*raw.columns)).alias("rejected"), "failed_rules",
+                          F.when(passes, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
+    split.write.partitionBy("outcome").parquet(f"{run}/split")
     storage.commit(spark, run)
-    done = spark.read.parquet(f"{storage.latest_run(spark, base)}/split")
+    done = spark.read.schema(split.schema).parquet(f"{storage.latest_run(spark, base)}/split")
     return done.where(F.col("outcome") == "quarantine").select(
         "rejected.order_id", "rejected.order_date",
         trim_spaces(F.col("rejected.region")).alias("region"),
@@ -165,20 +165,15 @@ def _manifest(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "output string, rows bigint")
 
 
-def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole batch diagnostic: thirteen CSV tables, three JSON documents and two
-    JSON record sets, then a manifest of the rows written to each (counted while
-    writing); returns the manifest.
+def write_reports(spark: SparkSession, run: str, raw: DataFrame, targets: DataFrame,
+                  cfg: DiagnosticConfig = DEFAULT_CONFIG) -> dict[str, int]:
+    """Write thirteen CSV tables, three JSON documents and two JSON record sets into a run
+    folder, and a manifest of the rows written to each; returns those counts by output.
 
-    The cleaned, banded rows are stored once in the run folder (which also cuts the
-    lineage back to the raw table). One scan of that copy builds the segment state
+    The cleaned rows are stored once, by quarter (see `clean_table`), which also cuts the
+    lineage back to the raw rows. One scan of that copy builds the segment state
     from which the eleven grouped tables and the headline figures are finished.
     """
-    base = storage.job_base(spark, "diagnostic_report_batch", out_dir)
-    run = storage.new_run(base)
-    raw = read_opportunities(spark, data_dir)
-    targets = read_targets(spark, data_dir)
     # Outputs that do not depend on each other run as concurrent Spark jobs, so a
     # small job (one target file, a grouped table) does not leave the cluster idle
     # behind a large one. Any failed write fails the run before it is committed.
@@ -186,10 +181,9 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
         quality_doc = pool.submit(storage.write_json_document, quality.quality_report(raw, targets, cfg),
                                   f"{run}/quality.json")
         target_rows = pool.submit(export_targets, targets, run)
-        clean_export_rows(raw, cfg).write.parquet(f"{run}/_clean")
-        banded = spark.read.parquet(f"{run}/_clean")
-        clean = banded.drop("discount_band")
-        clean_rows = pool.submit(export_clean_sales, banded, run)
+        clean_table.write(clean_sales(raw), f"{run}/{clean_table.FOLDER}")
+        clean = clean_table.read(spark, f"{run}/{clean_table.FOLDER}").select(*SALES_COLUMNS)
+        clean_rows = pool.submit(export_clean_sales, add_discount_band(clean, cfg), run)
         dashboard_doc = pool.submit(storage.write_json_document, periods.dashboard_document(clean, targets, cfg),
                                     f"{run}/dashboard_data.json")
         # One scan of the stored rows builds the segment state every grouped table is finished from.
@@ -205,6 +199,15 @@ def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | N
                    "quality": quality_doc, "stats": stats_doc, "dashboard_data": dashboard_doc}
         written = {name: job.result() for name, job in written.items()}
     _manifest(spark, written).coalesce(1).write.parquet(f"{run}/manifest")
+    return written
+
+
+def diagnostic_report_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            cfg: DiagnosticConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole batch diagnostic of the stored tables (see `write_reports`); returns the manifest."""
+    base = storage.job_base(spark, "diagnostic_report_batch", out_dir)
+    run = storage.new_run(base)
+    write_reports(spark, run, read_opportunities(spark, data_dir), read_targets(spark, data_dir), cfg)
     storage.commit(spark, run)
     return spark.read.parquet(f"{storage.latest_run(spark, base)}/manifest")
 
@@ -218,9 +221,8 @@ def sql_diagnostic_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     run = storage.new_run(base)
     raw = read_opportunities(spark, data_dir)
     targets = read_targets(spark, data_dir)
-    stored = {"clean_sales": storage.write_parquet(clean_sales(raw), f"{run}/clean_sales")}
-    clean = spark.read.schema(CLEAN_SALES_SCHEMA).parquet(f"{run}/clean_sales")
-    clean.createOrReplaceTempView("clean_sales")
+    stored = {"clean_sales": clean_table.write(clean_sales(raw), f"{run}/{clean_table.FOLDER}")}
+    clean = clean_table.publish(spark, f"{run}/{clean_table.FOLDER}")
     results = {
         "quality": quality.sql_quality_summary(clean, cfg),
         "scorecard": scorecards.regional_scorecard(clean, targets, cfg),

@@ -1,7 +1,7 @@
 """Report jobs over the stored opportunity and target tables.
 
 Each job reads only the columns its operators use (Catalyst prunes the scan)
-and returns a lazy DataFrame; nothing is collected to the driver.
+and returns a lazy DataFrame; rows never reach the driver. `win_driver_model` fits a model first.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, shortfall, sketches, stages, summaries, timeliness, trends
+from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, shortfall, sketches, stages, summaries, timeliness, trends, win_drivers
 from quotalens.operators.cleaning import clean_sales, clean_sales_with_arrival, register_clean_sales
+from quotalens.plans import storage
 from quotalens.plans.upsert import latest_versions
 from quotalens.sources.tables import read_opportunities, read_stages, read_targets
 
@@ -251,3 +252,11 @@ def weekly_stage_review(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG)
 
 def competitive_loss_review(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
     return stages.competitive_loss_review(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)
+
+
+def win_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How region, rep, category, customer, deal size and discount each move the odds of winning."""
+    run = storage.new_run(storage.job_base(spark, "win_driver_model"))
+    counts = win_drivers.combinations(clean_sales(read_opportunities(spark, data_dir)))
+    counts.write.parquet(f"{run}/combinations")
+    return win_drivers.win_drivers(spark.read.schema(counts.schema).parquet(f"{run}/combinations"))

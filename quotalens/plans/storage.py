@@ -84,10 +84,10 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Parquet; returns the number of rows written."""
     df, obs = _observed(df)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return obs.get["rows"]
 
 

@@ -39,8 +39,3 @@ def read_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of uploaded workbook files with their binary content."""
     return spark.read.schema(WORKBOOK_FILE_SCHEMA).parquet(table_path(data_dir, WORKBOOKS))
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table or view already registered in the session catalog (e.g. `clean_sales`)."""
-    return spark.table(name)

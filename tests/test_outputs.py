@@ -70,6 +70,11 @@ def test_quarantine_places_every_row_once(spark, tmp_path):
     assert ("duplicate_id",) in rules
 
 
+def test_quarantine_of_an_empty_table(spark, tmp_path):
+    data = write_tables(spark, str(tmp_path / "in"), hand_sales(spark).limit(0), hand_targets(spark))
+    assert outputs.invalid_row_quarantine(spark, data, str(tmp_path / "out")).count() == 0
+
+
 def test_upsert_order_independent_and_replay_safe(spark, tmp_path):
     base = [opportunity_row(*d) for d in DEALS]
     later = opportunity_row("o2", "South", "A", "Flooring", "Large", 20, 0.20, "Won",
