@@ -19,6 +19,8 @@ RARE_SPACES = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u20
                "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 # Encoded pieces that a worker remembers at most.
 CACHE_PIECES = 500_000
+# Pieces that are encoded as one text.
+RUN = 64
 WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "v2",                 # delta encoding where there is no dictionary
@@ -28,49 +30,50 @@ WRITE_OPTIONS = {
 }
 
 
-class _Pieces(dict):
-    """Ids, as little-endian 32-bit bytes, of text pieces with a fixed character before them."""
-
-    def __init__(self, tokenizer, before: str):
-        super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_PIECES:
-            self.clear()
-        ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, "<u4").tobytes()
-        return found
-
-
 class Encoder:
-    """Encode texts with a byte-level BPE tokenizer, each distinct word once per worker.
+    """Encode texts with a byte-level BPE tokenizer, each distinct word once per worker and many words in a call.
 
-    The tokenizer's split pattern never joins a character to white space after it, so
-    a text may be cut before every single blank or line feed and the ids concatenated.
-    Texts with longer runs of white space, or other kinds of it, are encoded whole.
+    The tokenizer's split pattern never joins a character to white space after it, so a text may be
+    cut before every blank that follows another character, and the ids concatenated.
+    Texts with white space before a blank, rare kinds of it, or the name of a special token are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.after_blank, self.at_start = _Pieces(self.tokenizer, " "), _Pieces(self.tokenizer, "")
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n"
-                or any(c in text for c in RARE_SPACES)):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        out = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            out.append(self.at_start["\n"])
-            out.append(self.at_start[first])
-            out.extend(map(self.after_blank.__getitem__, rest))
-        return b"".join(out[1:])
+        self.uncut = (*RARE_SPACES, "  ", "\n ", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        # Each symbol of a token stands for one byte.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.sizes[k] = len(token)
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each with a blank before it, in runs that are cut by the tokens' bytes afterwards."""
+        runs = [words[k: k + RUN] for k in range(0, len(words), RUN)]
+        for run, found in zip(runs, self._whole([f" {' '.join(r)}" for r in runs])):
+            sizes = np.cumsum([len(w.encode()) + 1 for w in run])
+            ends = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(found, "<u4")]), sizes, side="right")).tolist()
+            self.known.update(zip(run, (found[s:e] for s, e in zip([0, *ends], ends))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        # The first part of a text, which has no blank before it, and the words after it.
+        cut = [[t] if not t or t[0] == " " or t[-1] in " \n" or any(c in t for c in self.uncut) else t.split(" ") for t in texts]
+        first = self._whole([words[0] for words in cut])
+        distinct = set()
+        for words in cut:
+            distinct.update(words[1:])
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > CACHE_PIECES:
+            self.known.clear()
+            new = distinct
+        self._learn(list(new))
+        return [start + b"".join(map(self.known.__getitem__, words[1:])) for start, words in zip(first, cut)]
 
 
 def _encoder(tokenizer_file: str) -> Encoder:
@@ -99,7 +102,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch):
-                ids = [encoder.encode(t.as_py() or "") + end for t in part.column("text")]
+                ids = [x + end for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
                 n = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(n)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))

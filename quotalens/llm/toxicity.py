@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from quotalens.functions.optimize import minimise, summed
+from quotalens.llm.storage import store
 from quotalens.llm.text import slices
 from quotalens.llm.training import held_out, labelled_sample
 
@@ -81,21 +83,28 @@ def _class_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(count, "bucket long, toxic int, clean int").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def logistic_regression(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, weight: np.ndarray,
-                        columns: int, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept by accelerated gradient descent over sparse features."""
-    share = weight / weight.sum()
-    w, b = np.zeros(columns), float(np.log(max(share[label == 1].sum(), 1e-6) / max(share[label == 0].sum(), 1e-6)))
-    norm = np.bincount(row, value ** 2, len(label))
-    rate, old, old_b = 4 / (norm.max(initial=0) + 1), w, b
-    for step in range(1, steps + 1):
-        ahead, ahead_b = w + (step - 1) / (step + 2) * (w - old), b + (step - 1) / (step + 2) * (b - old_b)
-        z = np.bincount(row, value * ahead[column], len(label)) + ahead_b
-        error = share * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label)
-        old, old_b = w, b
-        w = ahead - rate * (np.bincount(column, value * error[row], columns) + penalty * ahead)
-        b = ahead_b - rate * error.sum()
-    return w, b
+def logistic_regression(rows: DataFrame, values: np.ndarray, presence: np.ndarray, penalty: float = 1e-4, steps: int = 30) -> tuple[np.ndarray, float]:
+    """Weight of each feature and the intercept, fitted on stored rows (features array<int>, label, share).
+
+    `values` scales the features, `presence` is the share of rows with each, and the shares of all rows add up to 1.
+    The rows stay in Spark, which adds up the gradient at each step; the weights alone travel.
+    """
+
+    def loss(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        lists, label, share = batch.column("features"), batch.column("label").to_numpy(), batch.column("share").to_numpy()
+        feature = lists.flatten().to_numpy()
+        row = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        odds = np.bincount(row, (values * weights[:-1])[feature], len(lists)) + weights[-1]
+        error = share * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label)
+        return float(share @ (np.logaddexp(0, odds) - label * odds)), np.append(values * np.bincount(feature, error[row], len(values)), error.sum())
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = summed(rows, loss, weights)
+        slope = penalty * np.append(weights[:-1], 0)
+        return value + float(slope @ weights) / 2, gradient + slope
+
+    found = minimise(objective, np.zeros(len(values) + 1), np.append(presence * values ** 2 / 4 + penalty, 0.25), tolerance=1e-5, steps=steps)
+    return found[:-1], float(found[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
@@ -111,31 +120,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     toxic, clean = float(sizes[1][0]), float(sizes[0][0])
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
     error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    chosen = (_class_counts(sample).where(F.col("toxic") + F.col("clean") >= 4).select("bucket", ratio.alias("ratio"), F.abs(ratio / error).alias("certainty"))
+    seen = F.col("toxic") + F.col("clean")
+    chosen = (_class_counts(sample).where(seen >= 4)
+              .select("bucket", ratio.alias("ratio"), F.abs(ratio / error).alias("certainty"), (seen / (toxic + clean)).alias("presence"))
               .where(F.col("certainty") >= 3).orderBy(F.desc("certainty"), "bucket").limit(FEATURES).toPandas())
     if chosen.empty:
         return ToxicityModel(weights, float(np.log(sizes[1][1] / sizes[0][1])))
-    ratios = np.zeros(1 << BUCKET_BITS)
-    ratios[chosen["bucket"].to_numpy()] = chosen["ratio"].to_numpy()
+    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
+    place = np.full(len(weights), -1, np.int32)
+    place[buckets] = np.arange(len(buckets))
+    total = float(sizes[0][1] + sizes[1][1])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=GRAM_SLICE):
-                row, bucket = present_grams(part.column("text").to_pylist(), ratios != 0)
+                row, bucket = present_grams(part.column("text").to_pylist(), place >= 0)
                 ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket.astype(np.int32))), part.column("label"),
-                                                  part.column("weight")], names=["buckets", "label", "weight"])
-
-    rows = sample.mapInArrow(features, "buckets array<int>, label int, weight double").toArrow()
-    lists = pa.concat_arrays(rows["buckets"].chunks)
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    bucket = lists.flatten().to_numpy()
-    names = np.flatnonzero(ratios)
-    column = np.zeros(len(ratios), np.int64)
-    column[names] = np.arange(len(names))
-    w, b = logistic_regression(row, column[bucket], ratios[bucket], rows["label"].to_numpy(), rows["weight"].to_numpy(), len(names))
-    weights[names] = w * ratios[names]
-    return ToxicityModel(weights, b)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(place[bucket])), part.column("label"),
+                                                  pa.array(part.column("weight").to_numpy() / total)], names=["features", "label", "share"])
+
+    rows = store(sample.mapInArrow(features, "features array<int>, label int, share double"), "toxicity-features")
+    found, intercept = logistic_regression(rows, ratios, chosen["presence"].to_numpy())
+    weights[buckets] = found * ratios
+    return ToxicityModel(weights, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
