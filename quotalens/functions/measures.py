@@ -16,12 +16,6 @@ from pyspark.sql.types import DecimalType
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
 from quotalens.functions.columns import is_won
 
-# Measures of every summary, in output order.
-SUMMARY_MEASURES: tuple[str, ...] = (
-    "opportunities", "wins", "pipeline_value", "revenue", "gross_profit",
-    "avg_discount", "avg_deal_value", "win_rate", "gross_margin",
-)
-
 # State columns: counts, and sums with the count of values they cover.
 COUNT_STATE = ("n", "won", "lost")
 SUM_STATE = ("deal", "rev", "gp", "disc", "lost_deal")
@@ -76,11 +70,6 @@ def fold_state(prefix: str = "", out_prefix: str | None = None, where: Column |
     return exprs
 
 
-def minus_state(total: str, part: str, out: str) -> list[Column]:
-    """State of `total` rows that are not in `part` (both state column prefixes)."""
-    return [(F.col(total + s) - F.col(part + s)).alias(out + s) for s in STATE]
-
-
 def dbl(c: Column) -> Column:
     return c.cast("double")
 
