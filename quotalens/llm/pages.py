@@ -3,8 +3,7 @@
 A page becomes a sequence of text blocks. Pages are sorted by host and URL, and each is compared
 with the ones before and after it on its host: blocks that two pages have in the same order (their
 longest common subsequence) belong to the site's template and are deleted. Blocks inside a page's
-article are protected: they go only if the pages on both sides repeat them, and a page that has
-most of the same article is a copy, which says nothing about the template. What markup names as
+article are protected, since articles may repeat each other's sentences. What markup names as
 menus, notices, adverts, forms or comments never becomes a block.
 """
 
@@ -137,17 +136,12 @@ def common_places(a: list[str], b: list[str]) -> set[int]:
 def own_text(page: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
     """The page's text without the template it shares with its neighbours."""
     lines = [line for line, _ in page]
-    article = {k for k, (_, inside) in enumerate(page) if inside}
-    size = lambda places: sum(len(lines[k]) for k in places)
-    template, repeated = set(), []
+    template = set()
     for neighbour in neighbours:
         shared = common_places(lines, [line for line, _ in neighbour])
         if len(shared) < len(lines):        # else it is the same page under another URL
-            template |= shared - article
-        repeated.append(shared & article if 2 * size(shared & article) < size(article) else set())
-    if len(repeated) > 1:
-        template |= set.intersection(*repeated)
-    return "\n".join(line for k, line in enumerate(lines) if k not in template)
+            template |= shared
+    return "\n".join(line for k, (line, inside) in enumerate(page) if inside or k not in template)
 
 
 def neighbouring_pages(pages: DataFrame, parts: int) -> DataFrame:
@@ -181,8 +175,7 @@ def extract_pages(pages: DataFrame, parts: int | None = None) -> DataFrame:
     pages: page_id, url and html; other columns are ignored. Character references are decoded,
     white space inside a block becomes one blank, and blocks are joined by a line feed. Null and empty
     pages have an empty text. Pages without a URL form a host of their own; repeated rows each
-    get a row. A page alone on its host keeps all its blocks, and the first and the last page of a
-    host, with a neighbour on one side only, keep their whole article.
+    get a row. A page alone on its host keeps all its blocks, and every page keeps its whole article.
     """
     parts = parts or 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
