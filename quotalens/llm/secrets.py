@@ -36,7 +36,7 @@ class CharacterClass:
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdef", r"(?<![A-Za-z0-9+/_=-])[0-9A-Fa-f]{20,}+(?![A-Za-z0-9+/_=-])", 3.0),
     CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
-                   r"(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+", 3.8),
+                   r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+", 3.8),
     CharacterClass("random_capitals", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
                    r"(?<![A-Za-z0-9+/-])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}+(?![A-Za-z0-9+/_-])", 3.5),
     CharacterClass("random_letters", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
@@ -73,20 +73,17 @@ def _hot_range(word: Column, kind: CharacterClass) -> Column:
     n*log2(n) over them, change only for the character that enters and the one that leaves."""
     log = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
     weight = lambda n: F.element_at(log, n + 1)
-    place = lambda i: F.position(F.substr(word, i, F.lit(1)), F.lit(kind.alphabet))
     size = len(kind.alphabet)
     bump = lambda counts, at, by: F.transform(counts, lambda n, k: F.when(k + 1 == at, n + by).otherwise(n))
     start = F.struct(F.array_repeat(F.lit(0), size).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
 
-    def enter(acc: Column, i: Column) -> Column:
-        at = place(i)
+    def enter(acc: Column, at: Column) -> Column:
         n = F.element_at(acc["counts"], at)
         return F.struct(bump(acc["counts"], at, 1).alias("counts"), (acc["sum"] + weight(n + 1) - weight(n)).alias("sum"),
                         acc["first"].alias("first"), acc["last"].alias("last"))
 
-    def leave(acc: Column, i: Column) -> Column:
-        at = place(i)
+    def leave(acc: Column, at: Column) -> Column:
         n = F.element_at(acc["counts"], at)
         return F.struct(bump(acc["counts"], at, -1).alias("counts"), (acc["sum"] + weight(n - 1) - weight(n)).alias("sum"),
                         acc["first"].alias("first"), acc["last"].alias("last"))
@@ -97,12 +94,15 @@ def _hot_range(word: Column, kind: CharacterClass) -> Column:
                         F.when(hot & acc["first"].isNull(), i - WINDOW).otherwise(acc["first"]).alias("first"),
                         F.when(hot, i).otherwise(acc["last"]).alias("last"))
 
-    # Each step is an event: a character enters, the window is judged, the oldest leaves.
-    events = F.flatten(F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.array(
-        F.struct(F.lit(0).alias("what"), i.alias("i")), F.struct(F.lit(1).alias("what"), i.alias("i")),
-        F.struct(F.lit(2).alias("what"), (i - WINDOW + 1).alias("i")))))
-    ended = F.aggregate(events, start, lambda acc, e: F.when(e["what"] == 0, enter(acc, e["i"])).when(e["what"] == 1, judge(acc, e["i"]))
-                        .when(e["i"] >= 1, leave(acc, e["i"])).otherwise(acc))
+    # Places in the alphabet are looked up once; beside each stands that of the character which leaves after it, 0 for none.
+    places = F.transform(F.filter(F.split(word, ""), lambda c: c != ""), lambda c: F.position(c, F.lit(kind.alphabet)))
+    oldest = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW - 1), places), 1, F.length(word))
+    steps = F.zip_with(places, oldest, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    # Each step is three events: a character enters, the window is judged, the oldest leaves.
+    event = lambda what, value: F.struct(F.lit(what).alias("what"), value.cast("int").alias("value"))
+    events = F.flatten(F.transform(steps, lambda s, i: F.array(event(0, s["new"]), event(1, i + 1), event(2, s["old"]))))
+    ended = F.aggregate(events, start, lambda acc, e: F.when(e["what"] == 0, enter(acc, e["value"])).when(e["what"] == 1, judge(acc, e["value"]))
+                        .when(e["value"] >= 1, leave(acc, e["value"])).otherwise(acc))
     return F.struct(ended["first"].alias("first"), ended["last"].alias("last"))
 
 
