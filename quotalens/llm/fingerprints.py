@@ -11,31 +11,46 @@ the sum of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: The standard error of a likeness s is sqrt(s * (1 - s) / SAMPLES): at most 0.044.
 SAMPLES = 128
-#: 21 bits of a hash make one uniform value.
-BITS = 21
+#: Samples that one row of an aggregation takes. With many more, its code gets too long to be compiled.
+GROUP = 16
+#: The Gamma(2, 1) distribution is tabulated at the middle of so many equally likely ranges.
+RANGES = 1024
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _uniform(value: Column, part: int) -> Column:
-    """A value in (0, 1) from one 21-bit part of a hash."""
-    return (F.shiftrightunsigned(value, part * BITS).bitwiseAND(F.lit((1 << BITS) - 1)) + F.lit(0.5)) / float(1 << BITS)
+def _quantiles() -> np.ndarray:
+    """The Gamma(2, 1) value below which each range's middle lies: the inverse of 1 - (1 + x) * exp(-x)."""
+    x = np.concatenate(([0], np.geomspace(1e-4, 40, 200_000)))
+    return np.interp((np.arange(RANGES) + 0.5) / RANGES, 1 - (1 + x) * np.exp(-x), x)
 
 
-def sample_draws(word: Column, sample: Column) -> tuple[Column, Column, Column]:
-    """ln(c), r and b of a word for one sample."""
-    one, two = F.xxhash64(word, sample), F.xxhash64(sample, word)
-    gamma = lambda a, b: -F.ln(a * b)
-    return F.ln(gamma(_uniform(one, 0), _uniform(one, 1))), gamma(_uniform(one, 2), _uniform(two, 0)), _uniform(two, 1)
+def _table(values: np.ndarray) -> Column:
+    """A constant array; as one text it is a single expression to plan."""
+    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
 
 
-def log_rank(weight: Column, log_c: Column, r: Column, b: Column) -> Column:
-    """ln(c / (y * exp(r))) with the quantised weight y; null for a weight of 0."""
-    # ln(0) is null. Without a condition around them, the draws are computed once for all weights of a word.
-    return log_c - r * (F.floor(F.ln(weight) / r + b) - b + 1)
+def sample_draws(seed: Column) -> tuple[Column, Column, Column]:
+    """ln(c), r and b from the 64-bit hash of a word and a sample's number.
+
+    c takes the upper 30 bits, r 10 and b 24. Small values of c decide, and a value of rank u is near
+    sqrt(2 * u) there; the table only corrects that, so that c is fine-grained at any length of text.
+    """
+    gamma, middle = _quantiles(), (np.arange(RANGES) + 0.5) / RANGES
+    upper = F.shiftrightunsigned(seed, 34)
+    log_c = F.ln((upper + F.lit(0.5)) / float(1 << 29)) * 0.5 + F.get(_table(np.log(gamma / np.sqrt(2 * middle))), F.shiftrightunsigned(seed, 54).cast("int"))
+    r = F.get(_table(gamma), F.shiftrightunsigned(seed, 24).bitwiseAND(F.lit(RANGES - 1)).cast("int"))
+    return log_c, r, (seed.bitwiseAND(F.lit((1 << 24) - 1)) + F.lit(0.5)) / float(1 << 24)
+
+
+def log_rank(log_weight: Column, log_c: Column, r: Column, b: Column) -> Column:
+    """ln(c / (y * exp(r))) with the quantised weight y; null where the weight's logarithm is."""
+    # Without a condition around them, the draws are computed once for all weights of a word.
+    return log_c - r * (F.floor(log_weight / r + b) - b + 1)
 
 
 def adjacent_documents(docs: DataFrame, parts: int) -> DataFrame:
@@ -76,10 +91,17 @@ def sample_texts(rows: DataFrame, keys: list[str], texts: tuple[str, ...], sampl
     words = rows.select(*keys, F.explode(versions).alias("x")).select(*keys, "x.version", F.explode(F.split(fold(F.col("x.t")), SPACES)).alias("word"))
     counts = (words.where(F.col("word") != "").groupBy(*keys, F.xxhash64("word").alias("word"))
               .agg(*[F.sum((F.col("version") == k).cast("int")).alias(f"n_{k}") for k in range(len(texts))]))
-    lowest = [F.min(log_rank(F.col(f"n_{k}"), *sample_draws(F.col("word"), F.lit(i)))).alias(f"low_{k}_{i}")
-              for i in range(samples) for k in range(len(texts))]
-    return counts.groupBy(*keys).agg(*lowest).select(
-        *keys, *[F.array(*[F.coalesce(F.col(f"low_{k}_{i}"), F.lit(0.0)) for i in range(samples)]).alias(t) for k, t in enumerate(texts)])
+    groups = F.array(*[F.struct(F.lit(g).alias("group"), F.xxhash64("word", F.lit(g)).alias("seed")) for g in range(-(-samples // GROUP))])
+    # The logarithm of 0 is null, and a minimum leaves nulls out.
+    spread = (counts.select(*keys, *[F.ln(f"n_{k}").alias(f"log_{k}") for k in range(len(texts))], F.explode(groups).alias("x"))
+              .select(*keys, *[f"log_{k}" for k in range(len(texts))], "x.group", "x.seed"))
+    draws = [sample_draws(F.xxhash64(F.col("seed").bitwiseXOR(F.lit(i)))) for i in range(GROUP)]
+    lowest = spread.groupBy(*keys, "group").agg(*[F.min(log_rank(F.col(f"log_{k}"), *draw)).alias(f"low_{k}_{i}")
+                                                  for i, draw in enumerate(draws) for k in range(len(texts))])
+    runs = lowest.select(*keys, F.struct("group", *[F.array(*[F.coalesce(F.col(f"low_{k}_{i}"), F.lit(0.0)) for i in range(GROUP)]).alias(f"run_{k}")
+                                                    for k in range(len(texts))]).alias("run"))
+    ordered = runs.groupBy(*keys).agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    return ordered.select(*keys, *[F.slice(F.flatten(F.col(f"runs.run_{k}")), 1, samples).alias(t) for k, t in enumerate(texts)])
 
 
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, parts: int | None = None) -> DataFrame:
