@@ -11,45 +11,47 @@ the sum of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: The standard error of a likeness s is sqrt(s * (1 - s) / SAMPLES): at most 0.044.
 SAMPLES = 128
 #: Samples that one row of an aggregation takes. With many more, its code gets too long to be compiled.
-GROUP = 16
-#: The Gamma(2, 1) distribution is tabulated at the middle of so many equally likely ranges.
+GROUP = 8
+#: The values of r: the middles of so many equally likely ranges of Gamma(2, 1).
 RANGES = 1024
+#: The values of c: so many levels, each half as likely as the one before, in so many steps. Low values
+#: decide, so they are as finely told apart as high ones at any length of text.
+LEVELS, STEPS = 24, 256
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _quantiles() -> np.ndarray:
-    """The Gamma(2, 1) value below which each range's middle lies: the inverse of 1 - (1 + x) * exp(-x)."""
-    x = np.concatenate(([0], np.geomspace(1e-4, 40, 200_000)))
-    return np.interp((np.arange(RANGES) + 0.5) / RANGES, 1 - (1 + x) * np.exp(-x), x)
-
+def _gamma_table(chances: np.ndarray, change: Callable[[np.ndarray], np.ndarray] = lambda x: x) -> Column:
+    """A constant array of (changed) Gamma(2, 1) values that are exceeded from below with the given chances."""
+    x = np.concatenate(([0], np.geomspace(1e-6, 40, 400_000)))
+    values = change(np.interp(chances, -np.expm1(-x) - x * np.exp(-x), x))
+    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")    # one expression to plan, not one for each value
 
-def _table(values: np.ndarray) -> Column:
-    """A constant array; as one text it is a single expression to plan."""
-    return F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
 
+def draw_tables() -> tuple[Column, Column]:
+    """All values of ln(c), level by level, and of r."""
+    steps = (1 + (np.arange(STEPS) + 0.5) / STEPS) / 2
+    return _gamma_table(np.outer(0.5 ** np.arange(LEVELS), steps).ravel(), np.log), _gamma_table((np.arange(RANGES) + 0.5) / RANGES)
 
-def sample_draws(seed: Column) -> tuple[Column, Column, Column]:
-    """ln(c), r and b from the 64-bit hash of a word and a sample's number.
 
-    c takes the upper 30 bits, r 10 and b 24. Small values of c decide, and a value of rank u is near
-    sqrt(2 * u) there; the table only corrects that, so that c is fine-grained at any length of text.
-    """
-    gamma, middle = _quantiles(), (np.arange(RANGES) + 0.5) / RANGES
-    upper = F.shiftrightunsigned(seed, 34)
-    log_c = F.ln((upper + F.lit(0.5)) / float(1 << 29)) * 0.5 + F.get(_table(np.log(gamma / np.sqrt(2 * middle))), F.shiftrightunsigned(seed, 54).cast("int"))
-    r = F.get(_table(gamma), F.shiftrightunsigned(seed, 24).bitwiseAND(F.lit(RANGES - 1)).cast("int"))
-    return log_c, r, (seed.bitwiseAND(F.lit((1 << 24) - 1)) + F.lit(0.5)) / float(1 << 24)
+def sample_draws(seed: Column, tables: tuple[Column, Column]) -> tuple[Column, Column, Column]:
+    """ln(c), r and b from the 64-bit hash of a word and a sample's number: 24 bits for the level, 8 for the step, 10 for r, 22 for b."""
+    coins = F.shiftrightunsigned(seed, 40).bitwiseOR(F.lit(1 << (LEVELS - 1)))
+    level = F.bit_count(F.bitwise_not(coins).bitwiseAND(coins - 1))     # the zeros at the end
+    step = F.shiftrightunsigned(seed, 32).bitwiseAND(F.lit(STEPS - 1)).cast("int")
+    r = F.shiftrightunsigned(seed, 22).bitwiseAND(F.lit(RANGES - 1)).cast("int")
+    return F.get(tables[0], level * STEPS + step), F.get(tables[1], r), (seed.bitwiseAND(F.lit((1 << 22) - 1)) + F.lit(0.5)) / float(1 << 22)
 
 
 def log_rank(log_weight: Column, log_c: Column, r: Column, b: Column) -> Column:
-    """ln(c / (y * exp(r))) with the quantised weight y; null where the weight's logarithm is."""
-    # Without a condition around them, the draws are computed once for all weights of a word.
+    """ln(c / (y * exp(r))) with the quantised weight y."""
     return log_c - r * (F.floor(log_weight / r + b) - b + 1)
 
 
@@ -92,12 +94,16 @@ def sample_texts(rows: DataFrame, keys: list[str], texts: tuple[str, ...], sampl
     counts = (words.where(F.col("word") != "").groupBy(*keys, F.xxhash64("word").alias("word"))
               .agg(*[F.sum((F.col("version") == k).cast("int")).alias(f"n_{k}") for k in range(len(texts))]))
     groups = F.array(*[F.struct(F.lit(g).alias("group"), F.xxhash64("word", F.lit(g)).alias("seed")) for g in range(-(-samples // GROUP))])
-    # The logarithm of 0 is null, and a minimum leaves nulls out.
-    spread = (counts.select(*keys, *[F.ln(f"n_{k}").alias(f"log_{k}") for k in range(len(texts))], F.explode(groups).alias("x"))
-              .select(*keys, *[f"log_{k}" for k in range(len(texts))], "x.group", "x.seed"))
-    draws = [sample_draws(F.xxhash64(F.col("seed").bitwiseXOR(F.lit(i)))) for i in range(GROUP)]
-    lowest = spread.groupBy(*keys, "group").agg(*[F.min(log_rank(F.col(f"log_{k}"), *draw)).alias(f"low_{k}_{i}")
-                                                  for i, draw in enumerate(draws) for k in range(len(texts))])
+    # A word has a row for each different weight. `in_k` is 0 in the versions with that weight and null in others: added to a
+    # rank it leaves those out of the minimum, while a condition would have every rank computed once for each version.
+    weights = F.array_distinct(F.array(*[f"n_{k}" for k in range(len(texts))]))
+    inside = [f"in_{k}" for k in range(len(texts))]
+    spread = (counts.withColumn("weight", F.explode(weights)).where("weight > 0")
+              .select(*keys, F.ln("weight").alias("log_weight"), *[F.when(F.col(f"n_{k}") == F.col("weight"), 0.0).alias(c) for k, c in enumerate(inside)],
+                      F.explode(groups).alias("x")).select(*keys, "log_weight", *inside, "x.group", "x.seed"))
+    tables = draw_tables()
+    ranks = [log_rank(F.col("log_weight"), *sample_draws(F.xxhash64(F.col("seed").bitwiseXOR(F.lit(i))), tables)) for i in range(GROUP)]
+    lowest = spread.groupBy(*keys, "group").agg(*[F.min(rank + F.col(c)).alias(f"low_{k}_{i}") for i, rank in enumerate(ranks) for k, c in enumerate(inside)])
     runs = lowest.select(*keys, F.struct("group", *[F.array(*[F.coalesce(F.col(f"low_{k}_{i}"), F.lit(0.0)) for i in range(GROUP)]).alias(f"run_{k}")
                                                     for k in range(len(texts))]).alias("run"))
     ordered = runs.groupBy(*keys).agg(F.array_sort(F.collect_list("run")).alias("runs"))
