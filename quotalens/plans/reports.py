@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotalens.config import DEFAULT_CONFIG, DiagnosticConfig
-from quotalens.operators import benchmarks, cadence, periods, quality, scorecards, shortfall, sketches, stages, summaries, timeliness, trends, win_drivers
+from quotalens.operators import benchmarks, cadence, forecasts, margin_bridge, periods, quality, scorecards, shortfall, sketches, stages, summaries, timeliness, trends, win_drivers
 from quotalens.operators.cleaning import clean_sales, clean_sales_with_arrival, register_clean_sales
 from quotalens.plans import storage
 from quotalens.plans.upsert import latest_versions
@@ -254,6 +254,18 @@ def competitive_loss_review(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CON
     return stages.competitive_loss_review(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)
 
 
+def open_deal_forecast(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return forecasts.open_deal_forecast(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)
+
+
+def large_deal_qualification(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return forecasts.large_deal_qualification(read_stages(spark, data_dir), latest_versions(read_opportunities(spark, data_dir)), cfg)
+
+
+def gross_profit_bridge(spark, data_dir, cfg: DiagnosticConfig = DEFAULT_CONFIG):
+    return margin_bridge.gross_profit_bridge(latest_versions(read_opportunities(spark, data_dir)), cfg)
+
+
 def win_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How region, rep, category, customer, deal size and discount each move the odds of winning."""
     run = storage.new_run(storage.job_base(spark, "win_driver_model"))

@@ -35,18 +35,19 @@ def _key(row):
     return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float) else (1, str(v)) for v in row)
 
 
-def same_value(a, b, tol=1e-9) -> bool:
+def same_value(a, b, tol=1e-9, off=None) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, float) and math.isnan(a):
             return isinstance(b, float) and math.isnan(b)
-        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol if off is None else off)
     return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, tol: float = 1e-9) -> None:
+def assert_same_rows(spark_df, data_dir: str, sql: str, tol: float = 1e-9, off: float | None = None) -> None:
+    """`off`: how far apart two numbers may lie, whatever their size; by default `tol`."""
     cols, expected = duckdb_rows(data_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
@@ -55,4 +56,4 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, tol: float = 1e-9) -> No
     got.sort(key=_key)
     expected.sort(key=_key)
     for g, e in zip(got, expected):
-        assert all(same_value(x, y, tol) for x, y in zip(g, e)), (g, e)
+        assert all(same_value(x, y, tol, off) for x, y in zip(g, e)), (g, e)
