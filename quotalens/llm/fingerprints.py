@@ -81,7 +81,7 @@ def adjacent_documents(docs: DataFrame, parts: int) -> DataFrame:
 
 def sample_texts(rows: DataFrame, keys: list[str], texts: tuple[str, ...], samples: int = SAMPLES) -> DataFrame:
     """Signatures of one or more versions of each row's text: the keys and, for every text column,
-    an array of `samples` values named like it.
+    an array of `samples` 32-bit values named like it.
 
     The words of all versions are counted together, so a word that several share is drawn once.
     Rows that lie together by one of the keys are not shuffled again. Texts without words (and
@@ -104,7 +104,9 @@ def sample_texts(rows: DataFrame, keys: list[str], texts: tuple[str, ...], sampl
     tables = draw_tables()
     ranks = [log_rank(F.col("log_weight"), *sample_draws(F.xxhash64(F.col("seed").bitwiseXOR(F.lit(i))), tables)) for i in range(GROUP)]
     lowest = spread.groupBy(*keys, "group").agg(*[F.min(rank + F.col(c)).alias(f"low_{k}_{i}") for i, rank in enumerate(ranks) for k, c in enumerate(inside)])
-    runs = lowest.select(*keys, F.struct("group", *[F.array(*[F.coalesce(F.col(f"low_{k}_{i}"), F.lit(0.0)) for i in range(GROUP)]).alias(f"run_{k}")
+    # Only whether two samples are equal matters from here on, which half as many bytes tell.
+    sample = lambda low: F.when(F.col(low).isNotNull(), F.hash(low)).otherwise(0)
+    runs = lowest.select(*keys, F.struct("group", *[F.array(*[sample(f"low_{k}_{i}") for i in range(GROUP)]).alias(f"run_{k}")
                                                     for k in range(len(texts))]).alias("run"))
     ordered = runs.groupBy(*keys).agg(F.array_sort(F.collect_list("run")).alias("runs"))
     return ordered.select(*keys, *[F.slice(F.flatten(F.col(f"runs.run_{k}")), 1, samples).alias(t) for k, t in enumerate(texts)])
@@ -130,7 +132,7 @@ def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, parts: int |
     sampled = sample_texts(texts, ["part", "row", "doc_id"], ("text", "edited"), samples).select(
         "part", "row", F.col("text").alias("own"), F.col("edited").alias("changed"))
     facts = texts.select("part", "row", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    empty = F.array_repeat(F.lit(0.0), samples)
+    empty = F.array_repeat(F.lit(0), samples)
     order = Window.partitionBy("part").orderBy("row")
     return (facts.join(sampled, ["part", "row"], "left")
             .select("part", "row", "guest", "doc_id", "n_chars", "edited_sha256", F.coalesce("own", empty).alias("fingerprint"),
@@ -145,8 +147,8 @@ def likeness(a: str, b: str) -> Column:
 
 
 def as_text(samples: str) -> Column:
-    """A fingerprint as hexadecimal text, 16 digits for each sample."""
-    return F.array_join(F.transform(F.col(samples), lambda x: F.lpad(F.hex(F.xxhash64(x)), 16, "0")), "")
+    """A fingerprint as hexadecimal text, 8 digits for each sample."""
+    return F.array_join(F.transform(F.col(samples), lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
 def fingerprint_digest(prints: DataFrame) -> DataFrame:
