@@ -40,6 +40,23 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def folder_bytes(path):
+    return sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path))
+
+
+def many_rows(spark, n=5000):
+    """Made-up rows that differ in their ids."""
+    return hand_sales(spark).where("order_id = 'o1'").crossJoin(spark.range(n)).withColumn("order_id", F.concat(F.lit("m"), "id")).drop("id")
+
+
+def test_exported_records_are_small(spark, tmp_path):
+    rows = clean_export_rows(many_rows(spark)).coalesce(1)
+    assert outputs.export_clean_sales(rows, str(tmp_path)) == 5000
+    assert folder_bytes(tmp_path / "clean_data.csv") < 5000 * 25 and folder_bytes(tmp_path / "clean_data.json") < 5000 * 25
+    assert read_sales_csv(spark, str(tmp_path / "clean_data.csv")).exceptAll(rows).isEmpty()
+    assert spark.read.json(str(tmp_path / "clean_data.json")).count() == 5000
+
+
 def test_clean_sales_export_replaces_earlier_output(spark, tmp_path):
     data = write_tables(spark, str(tmp_path / "in"), hand_sales(spark), hand_targets(spark))
     out = str(tmp_path / "out")
