@@ -1,9 +1,10 @@
 """Every version of each opportunity with its period of validity, merged from arriving batches.
 
-The stored state holds one row for each opportunity and arrival time: the greatest of those that came
-at that time. Merging is a grouped `max`, so batches may come in any order and a replayed batch changes
-nothing. Versions are worked out from the state when the history is read, because a late row may
-split a period in two, and an arrival that changed nothing today may end a version tomorrow.
+A merge stores one row for each opportunity and arrival time of its batch: the greatest of those that came
+at that time. Readers take the greatest over all merges, so batches may come in any order, a replayed batch
+changes nothing, and a merge writes no more than its batch, however long the history is. Versions are worked
+out when the history is read, because a late row may split a period in two, and an arrival that changed
+nothing today may end a version tomorrow.
 """
 
 from __future__ import annotations
@@ -27,13 +28,9 @@ def _arrivals(raw: DataFrame) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
-    """Merge raw rows into the stored history; readers see the new state when it is whole."""
-    merged = _arrivals(batch)
-    if any(storage.is_committed(spark, f"{table_dir}/{name}") for name in storage.list_names(spark, table_dir)):
-        stored = spark.read.schema(merged.schema).parquet(f"{storage.latest_run(spark, table_dir)}/arrivals")
-        merged = stored.unionAll(merged).groupBy(*KEY).agg(F.max("row").alias("row"))
+    """Merge raw rows into the stored history; readers see them when they are whole."""
     run = storage.new_run(table_dir)
-    merged.write.parquet(f"{run}/arrivals")
+    _arrivals(batch).write.option("compression", "zstd").parquet(f"{run}/arrivals")
     storage.commit(spark, run)
 
 
@@ -52,7 +49,9 @@ def versions(arrivals: DataFrame) -> DataFrame:
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """The versions of the stored history."""
-    return versions(spark.read.parquet(f"{storage.latest_run(spark, table_dir)}/arrivals"))
+    merged = spark.read.parquet(*[f"{run}/arrivals" for run in storage.committed_runs(spark, table_dir)])
+    # An opportunity's rows are brought together once, for the greatest of each time and for the versions.
+    return versions(merged.repartition("order_id").groupBy(*KEY).agg(F.max("row").alias("row")))
 
 
 def as_of(history: DataFrame, moment: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from handmade import opportunity_row
-from quotalens.plans import history, upsert
+from quotalens.plans import history, storage, upsert
 from quotalens.schema import RAW_OPPORTUNITY_SCHEMA, SALES_COLUMNS
 from quotalens.sources.tables import read_opportunities
 
@@ -50,6 +50,15 @@ def test_late_row_splits_a_period(spark, tmp_path):
     assert float(history.as_of(found, "2024-02-04 00:00:00").first().discount_pct) == 0.2
 
 
+def test_merge_writes_only_its_batch(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for names in (["o1", "o2", "o3"], ["o2"]):
+        rows = [opportunity_row(name, "South", "A", "Flooring", "Large", len(names), 0.1, "Won") for name in names]
+        history.merge_history(spark, table, spark.createDataFrame(rows, RAW_OPPORTUNITY_SCHEMA))
+    assert spark.read.parquet(f"{storage.latest_run(spark, table)}/arrivals").count() == 1
+    assert {r.order_id: r.quantity for r in history.read_history(spark, table).collect()} == {"o1": 3, "o2": 3, "o3": 3}
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], RAW_OPPORTUNITY_SCHEMA).write.parquet(str(tmp_path / "opportunity_rows.parquet"))
     assert history.opportunity_history(spark, str(tmp_path), str(tmp_path / "h")).count() == 0
