@@ -113,6 +113,14 @@ def test_upsert_order_independent_and_replay_safe(spark, tmp_path):
     assert state["o1"].version_count == 2
 
 
+def test_merge_writes_only_its_batch(spark, tmp_path):
+    table = str(tmp_path / "t")
+    upsert.merge_batch(spark, table, many_rows(spark), "large")
+    upsert.merge_batch(spark, table, many_rows(spark, 1), "small")
+    assert spark.read.parquet(f"{storage.latest_run(spark, table)}/state").count() == 1
+    assert upsert.current_state(spark, table).agg(F.count("order_id"), F.sum("version_count")).first() == (5000, 5001)
+
+
 def test_streaming_scorecard_resumes_and_matches_batch(spark, tmp_path):
     land = str(tmp_path / "land")
     rows = hand_sales(spark)
