@@ -13,8 +13,8 @@ from quotalens.operators import summaries
 from quotalens.operators.cleaning import clean_sales
 from quotalens.plans import outputs, storage, upsert
 from quotalens.plans.outputs import clean_export_rows
-from quotalens.schema import RAW_OPPORTUNITY_SCHEMA
-from quotalens.sources.csv_files import read_sales_csv
+from quotalens.schema import BANDED_SALES_SCHEMA, RAW_OPPORTUNITY_SCHEMA
+from quotalens.sources.csv_files import read_csv, read_sales_csv
 from quotalens.streaming import jobs
 
 
@@ -57,6 +57,26 @@ def test_exported_records_are_small(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "clean_data.json")).count() == 5000
 
 
+def test_large_csv_files_are_read_in_parts(spark, tmp_path):
+    plain, spanning = clean_export_rows(many_rows(spark)).coalesce(1), clean_export_rows(awkward_rows(spark)).coalesce(1)
+    storage.write_csv(plain, str(tmp_path / "t" / "plain"))
+    storage.write_csv(spanning, str(tmp_path / "t" / "a b"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        assert read_csv(spark, str(tmp_path / "t" / "plain"), BANDED_SALES_SCHEMA, large_file=1000).rdd.getNumPartitions() > 4
+        found = read_csv(spark, str(tmp_path / "t" / "*"), BANDED_SALES_SCHEMA, large_file=1000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted(map(tuple, plain.unionAll(spanning).collect()))
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "FILE_ROWS", 1000)
+    assert storage.write_csv(clean_export_rows(many_rows(spark)).coalesce(1), str(tmp_path / "t")) == 5000
+    assert sum(name.endswith(".csv") for name in os.listdir(tmp_path / "t")) == 5
+
+
 def test_clean_sales_export_replaces_earlier_output(spark, tmp_path):
     data = write_tables(spark, str(tmp_path / "in"), hand_sales(spark), hand_targets(spark))
     out = str(tmp_path / "out")
