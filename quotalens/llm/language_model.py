@@ -34,7 +34,8 @@ STEPS = 33                      # levels of the last correction
 #: Words whose counts and scores every task keeps at hand; the others are joined.
 FREQUENT_WORDS = 1_000_000
 LESSONS = 16                    # times each task learns from a run of words before it goes on
-END = b"\0"                     # the end of a text, predicted in place of a word
+END = b"\0"                     # the end of a text, learned and predicted in place of a word
+END_HASH = -1                   # its place among the hashes of words
 MIN_P = 1 / 4096
 
 
@@ -205,6 +206,8 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
     rows = docs.select("text", (~held_out(parts=7, part=2)).alias("train"))
     found = rows.mapInArrow(count, "hash long, word binary, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
+    ends = rows.agg(F.count_if("train").alias("n")).select(F.lit(END_HASH).cast("long").alias("hash"), F.lit(END).alias("word"), "n")
+    found = found.unionAll(ends)
     # Words with the same beginning lie together, their groups in random order; ranges split large groups.
     group = F.xxhash64(F.substring("word", 1, 3))
     return found.repartitionByRange(group, "word").sortWithinPartitions(group, "word")
@@ -272,9 +275,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     vocab = store(vocabulary(docs), "vocabulary")
-    ends = docs.where(~held_out(parts=7, part=2)).count()
-    facts = vocab.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
-    n, v = facts["n"] + ends, facts["v"] + (ends > 0)
+    n, v, ends = vocab.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.max(F.when(F.col("hash") == END_HASH, F.col("n")))).first()
     mixer = fit_mixer(vocab)
     end_score = float(mixer.log10([END])[0])
     shared = spark.sparkContext.broadcast((mixer.counts, mixer.weights, mixer.correction))
