@@ -116,7 +116,7 @@ class PairEncoder:
         sizes = np.array([len(p.encode()) + 1 for p in pieces], np.int64)
         sound = np.ones(len(pieces), bool)
         ids: tuple[list, list] = ([], [])
-        joined = [" ".join(pieces[k: k + RUN]) for k in range(0, first_alone, RUN)]
+        joined = [" ".join(pieces[k: min(k + RUN, first_alone)]) for k in range(0, first_alone, RUN)]
         starts = [*range(0, first_alone, RUN), *range(first_alone, len(pieces))]
         for start, text, one, two in zip(starts, texts := joined + pieces[first_alone:], *self._ids(texts)):
             if self._spells(text, one, two):

@@ -80,6 +80,21 @@ def test_alignment_equals_brute_force(spark, docs, rows):
     assert sorted(map(tuple, tokenizer_alignment.document_links(index, pairs).collect()), key=str) == sorted(want, key=str)
 
 
+def test_alignment_of_texts_that_end_with_white_space(spark):
+    import sentencepiece
+    from tokenizers import Tokenizer
+    one = Tokenizer.from_file(jobs.tokenizer_file())
+    two = sentencepiece.SentencePieceProcessor(model_file=jobs.piece_model_file())
+    codes = tokenizer_alignment.byte_of_symbol()
+    texts = ["one two", "a ", "12 \n", "b\r\n c ", " lead", "the\n\n", "d  e"]
+    index = tokenizer_alignment.link_index(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+                                           jobs.tokenizer_file(), jobs.piece_model_file())
+    found = index.where("plane is null").select("doc_id", "n_a", "n_b", "n_groups", "groups_sha256").collect()
+    want = [(k, x[0], x[1], len(x[2]), hashlib.sha256(";".join(x[2]).encode()).hexdigest())
+            for k, x in enumerate(aligned(t, one, two, codes) for t in texts)]
+    assert sorted(map(tuple, found)) == want
+
+
 def test_alignment_of_long_and_missing_texts(spark, docs):
     long = docs.where("doc_id = 900")
     index = tokenizer_alignment.link_index(long, jobs.tokenizer_file(), jobs.piece_model_file())
