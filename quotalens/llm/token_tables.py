@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -17,10 +19,15 @@ TOKEN_SCHEMA = "doc_id long, shard int, start_in_shard long, n_tokens long, lang
 # White space other than the blank and the line feed; texts with it are encoded in one piece.
 RARE_SPACES = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
                "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-# Encoded pieces that a worker remembers at most.
-CACHE_PIECES = 500_000
-# Pieces that are encoded as one text.
+# Marks where a text is cut. Texts that hold it are never cut, as it is one of the rare spaces.
+CUT = "\x1f"
+# Marks at the end of a word, which are cut off; an apostrophe may belong to the letters after it.
+LAST_MARKS = rf"([A-Za-z])([!-&(-/:-@\[-`{{-~]+{CUT})"
+# Bytes of text whose distinct words are encoded together (one text at least).
+CHUNK_BYTES = 16 << 20
+# Pieces that are encoded as one text, and such texts in one call.
 RUN = 64
+CALL = 1024
 WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "v2",                 # delta encoding where there is no dictionary
@@ -31,49 +38,65 @@ WRITE_OPTIONS = {
 
 
 class Encoder:
-    """Encode texts with a byte-level BPE tokenizer, each distinct word once per worker and many words in a call.
+    """Encode texts with a byte-level BPE tokenizer, each distinct piece of a chunk once and many pieces in a call.
 
-    The tokenizer's split pattern never joins a character to white space after it, so a text may be
-    cut before every blank that follows another character, and the ids concatenated.
-    Texts with white space before a blank, rare kinds of it, or the name of a special token are encoded whole.
+    The tokenizer's split pattern never joins a character to white space after it, nor a letter to a mark
+    after it, so a text may be cut there and the ids concatenated.
+    Texts that end with white space, hold rare kinds of it or the name of a special token are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.uncut = (*RARE_SPACES, "  ", "\n ", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join((rf"[ \n]\z|[{RARE_SPACES}]", *special))
         # Each symbol of a token stands for one byte.
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, k in self.tokenizer.get_vocab().items():
             self.sizes[k] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with a blank before it, in runs that are cut by the tokens' bytes afterwards."""
-        runs = [words[k: k + RUN] for k in range(0, len(words), RUN)]
-        for run, found in zip(runs, self._whole([f" {' '.join(r)}" for r in runs])):
-            sizes = np.cumsum([len(w.encode()) + 1 for w in run])
-            ends = (4 * np.searchsorted(np.cumsum(self.sizes[np.frombuffer(found, "<u4")]), sizes, side="right")).tolist()
-            self.known.update(zip(run, (found[s:e] for s, e in zip([0, *ends], ends))))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        # The first part of a text, which has no blank before it, and the words after it.
-        cut = [[t] if not t or t[0] == " " or t[-1] in " \n" or any(c in t for c in self.uncut) else t.split(" ") for t in texts]
-        first = self._whole([words[0] for words in cut])
-        distinct = set()
-        for words in cut:
-            distinct.update(words[1:])
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known.clear()
-            new = distinct
-        self._learn(list(new))
-        return [start + b"".join(map(self.known.__getitem__, words[1:])) for start, words in zip(first, cut)]
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end."""
+        found = [np.array(e.ids, "<u4") for k in range(0, len(texts), CALL)
+                 for e in self.tokenizer.encode_batch_fast(texts[k: k + CALL], add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, "<u4"), *found]), np.cumsum([len(x) for x in found], dtype=np.int64)
+
+    def _pieces(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each piece. Pieces that begin with white space are joined to those before them,
+        and the ids are cut by the tokens' bytes afterwards."""
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+        joined = pc.match_substring_regex(pieces, r"\A[ \n]").to_numpy(zero_copy_only=False)
+        joined[::RUN] = False
+        bounds = np.concatenate(([0], ends))[np.append(np.flatnonzero(~joined), len(pieces))].tolist()
+        data = memoryview(pieces.buffers()[2] or b"")
+        ids, _ = self._ids([str(data[s:e], "utf-8") for s, e in zip(bounds, bounds[1:])])
+        return _binary(ids, np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right"))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text's followed by the end id, and where each text's end."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, self.uncut)
+        cut = pc.if_else(whole, "", texts)
+        for old, new in ((" ", f"{CUT} "), ("\n", f"{CUT}\n"), (f" {CUT}", " "), (f"\n{CUT}", "\n")):
+            cut = pc.replace_substring(cut, old, new)
+        lists = pc.split_pattern(pc.replace_substring_regex(cut, LAST_MARKS, rf"\1{CUT}\2"), CUT)
+        bounds, coded = lists.offsets.to_numpy().astype(np.int64), lists.values.dictionary_encode()
+        # Whole texts take the place of the empty piece that was left of them; the end id follows every text.
+        uncut = texts.filter(whole)
+        piece = coded.indices.to_numpy().astype(np.int64)
+        piece[bounds[:-1][whole.to_numpy(zero_copy_only=False)]] = len(coded.dictionary) + np.arange(len(uncut))
+        piece = np.insert(piece, bounds[1:], len(coded.dictionary) + len(uncut))
+        table = pa.concat_arrays([self._pieces(coded.dictionary), _binary(*self._ids(uncut.to_pylist())), _binary(np.array([end_id], "<u4"), np.array([1]))])
+        found = table.take(pa.array(piece))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[bounds[1:] + np.arange(1, len(texts) + 1)] // 4
+        return np.frombuffer(found.buffers()[2], "<i4", ends[-1]), ends
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Runs of ids, given where each ends, as binary values of four bytes an id."""
+    offsets = 4 * np.concatenate(([0], ends)).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def _encoder(tokenizer_file: str) -> Encoder:
@@ -99,17 +122,14 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in slices(batch):
-                ids = [x + end for x in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-                n = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(n)
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            for part in slices(batch, limit=CHUNK_BYTES):
+                ids, ends = encoder.encode(part.column("text"), end_id)
+                n = np.diff(ends, prepend=0)
                 offsets = pa.array(np.concatenate(([0], ends)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.full(len(n), shard, np.int32)), pa.array(start + ends - n), pa.array(n),
-                     part.column("lang"), part.column("source"), pa.ListArray.from_arrays(offsets, values)],
+                     part.column("lang"), part.column("source"), pa.ListArray.from_arrays(offsets, pa.array(ids))],
                     names=["doc_id", "shard", "start_in_shard", "n_tokens", "lang", "source", "ids"])
                 start += int(ends[-1])
 
