@@ -23,8 +23,8 @@ RARE_SPACES = ("\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u20
 CUT = "\x1f"
 # Marks at the end of a word, which are cut off; an apostrophe may belong to the letters after it.
 LAST_MARKS = rf"([A-Za-z])([!-&(-/:-@\[-`{{-~]+{CUT})"
-# Bytes of text whose distinct words are encoded together (one text at least).
-CHUNK_BYTES = 16 << 20
+# Bytes of text whose distinct words are encoded together (one text at least); they take about 15 times as much memory.
+CHUNK_BYTES = 8 << 20
 # Pieces that are encoded as one text, and such texts in one call.
 RUN = 64
 CALL = 1024
@@ -132,6 +132,8 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                      part.column("lang"), part.column("source"), pa.ListArray.from_arrays(offsets, pa.array(ids))],
                     names=["doc_id", "shard", "start_in_shard", "n_tokens", "lang", "source", "ids"])
                 start += int(ends[-1])
+        # The worker lives on after the task: give back what the chunks took.
+        pa.default_memory_pool().release_unused()
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *extra)
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
